@@ -12,6 +12,7 @@ their keys become part of the child's natural key.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -134,6 +135,28 @@ SUPPLIER = Dimension(
 DIMENSIONS: dict[str, Dimension] = {d.table: d for d in [PET, CUSTOMER, SELLER, CATEGORY, PRODUCT, STORE, SUPPLIER]}
 # Parents before children.
 DIMENSION_BUILD_ORDER = ["dim_pet", "dim_product_category", "dim_customer", "dim_seller", "dim_product", "dim_store", "dim_supplier"]
+# Dimensions in each wave depend only on earlier waves, so a wave's jobs can run side by side.
+DIMENSION_WAVES = [
+    ["dim_pet", "dim_product_category", "dim_seller", "dim_store", "dim_supplier"],
+    ["dim_customer", "dim_product"],
+]
+
+
+def run_in_waves(tables: list[str], build) -> dict:
+    """Call ``build(table)`` for each table, wave by wave, submitting a wave's Spark jobs concurrently.
+
+    Independent dimensions are small jobs; running them side by side keeps the cluster busy instead
+    of waiting for each one in turn. Results are returned by table name.
+    """
+    results = {}
+    for wave in DIMENSION_WAVES:
+        members = [t for t in wave if t in tables]
+        if not members:
+            continue
+        with ThreadPoolExecutor(max_workers=len(members)) as pool:
+            for table, value in zip(members, pool.map(build, members)):
+                results[table] = value
+    return results
 
 
 @dataclass
@@ -152,23 +175,37 @@ class Star:
         return {name: keyed.df for name, keyed in self.tables.items()}
 
 
-def member_candidates(dim: Dimension, cleaned: DataFrame, parents: dict[str, Keyed]) -> DataFrame:
-    """Distinct members of ``dim`` in cleaned records, parent key resolved, columns in key order."""
+def member_candidates(
+    dim: Dimension, cleaned: DataFrame, parents: dict[str, Keyed], carry: list[str] | None = None
+) -> DataFrame:
+    """Distinct members of ``dim`` in cleaned records, parent key resolved, columns in key order.
+
+    Columns in ``carry`` are kept with their smallest value per member (e.g. a delivery rank).
+    """
+    carry = carry or []
     columns = dim.attribute_exprs()
+    parent_columns = []
+    if dim.parent is not None:
+        parent = DIMENSIONS[dim.parent]
+        parent_columns = [F.expr(src).alias(f"__parent_{name}") for name, src in parent.attributes.items()]
+    grouped = cleaned.select(*columns, *parent_columns, *carry)
+    if carry:
+        grouped = grouped.groupBy(*[c for c in grouped.columns if c not in carry]).agg(
+            *[F.min(c).alias(c) for c in carry]
+        )
+    else:
+        grouped = grouped.distinct()
     if dim.parent is None:
-        return cleaned.select(*columns).distinct()
-    parent = DIMENSIONS[dim.parent]
-    parent_columns = [F.expr(src).alias(f"__parent_{name}") for name, src in parent.attributes.items()]
-    distinct = cleaned.select(*columns, *parent_columns).distinct()
+        return grouped
     resolved = lookup_key(
-        distinct,
+        grouped,
         parents[dim.parent].df,
-        [(f"__parent_{name}", name) for name in parent.attributes],
+        [(f"__parent_{name}", name) for name in DIMENSIONS[dim.parent].attributes],
         dim.parent_key,
         null_safe=True,
         dim_size=parents[dim.parent],
     )
-    return resolved.select(*dim.natural_key())
+    return resolved.select(*dim.natural_key(), *carry)
 
 
 def build_dimension(dim: Dimension, cleaned: DataFrame, parents: dict[str, Keyed]) -> Keyed:
@@ -187,9 +224,9 @@ def build_dimensions(cleaned: DataFrame, tables: list[str] | None = None) -> Sta
         if parent:
             wanted.add(parent)
     star = Star()
-    for table in DIMENSION_BUILD_ORDER:
-        if table in wanted:
-            star.tables[table] = build_dimension(DIMENSIONS[table], cleaned, star.tables)
+    for wave in DIMENSION_WAVES:
+        built = run_in_waves([t for t in wave if t in wanted], lambda t: build_dimension(DIMENSIONS[t], cleaned, star.tables))
+        star.tables.update(built)
     return star
 
 
