@@ -277,9 +277,11 @@ def resolve_keys(
     rows = resolve(rows, "dim_store", [], "store_id")
     rows = resolve(rows, "dim_supplier", [], "supplier_id")
     rows = resolve(rows, "dim_product_category", [], "__category_id")
-    rows = resolve(rows, "dim_customer", customer_extra, "customer_id").drop("__pet_id")
+    # Products carry long descriptions: resolving them before customers keeps those texts out of
+    # the customer shuffle, which then moves only the short customer columns.
     product_extra = [("__category_id", "category_id")]
     rows = resolve(rows, "dim_product", product_extra, "product_id").drop("__category_id")
+    rows = resolve(rows, "dim_customer", customer_extra, "customer_id").drop("__pet_id")
     return rows
 
 

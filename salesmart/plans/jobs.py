@@ -55,13 +55,16 @@ def stored_row_counts(spark: SparkSession, target: str, tables: list[str]) -> Da
     return _count_rows("table_name", storage.read_tables(spark, target, tables), tables)
 
 
-def run_warehouse_job(spark: SparkSession, raw: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:
+def run_warehouse_job(
+    spark: SparkSession, raw: DataFrame, target: str, mode: str = "errorifexists", star: Star | None = None
+) -> DataFrame:
     """Load the star and then the marts from typed sale records, and report every written table.
 
     The star's keys are audited before anything is written; the fourteen tables are then written as
-    one unit, so a failing step leaves no partial output.
+    one unit, so a failing step leaves no partial output. A star already built from ``raw`` in this
+    session may be passed in to avoid building it again.
     """
-    star = build_star(clean_sales(raw))
+    star = build_star(clean_sales(raw)) if star is None else star
     tables = star.frames()
     assert_keys_valid(tables)
     typed = {t: storage.conform(tables[t], STAR_TABLE_TYPES[t]) for t in STAR_WRITE_ORDER}
@@ -187,7 +190,8 @@ def write_fact_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Run the load job and then the mart job end to end into a new folder; counts per table."""
-    return run_warehouse_job(spark, warehouse(spark, folder).raw, scratch_folder(spark, "warehouse"))
+    wh = warehouse(spark, folder)
+    return run_warehouse_job(spark, wh.raw, scratch_folder(spark, "warehouse"), star=wh.star)
 
 
 def read_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
