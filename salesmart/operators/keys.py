@@ -13,15 +13,16 @@ stored data; the checkpoint guarantees that, and it survives lost executors.
 
 Lookups
 -------
-A lookup resolves a dimension key by comparing every natural-key column. A dimension is broadcast
-only when its measured size (known exactly from the numbering step) is under the session's
-broadcast threshold; larger ones use a shuffle join, whose skewed partitions adaptive execution
-splits.
+A lookup resolves a dimension key by comparing every natural-key column, or, once the members are
+proven free of hash collisions, a 64-bit hash of them. A dimension is broadcast only when its
+measured size (known exactly from the numbering step) is under the session's broadcast threshold;
+larger ones use a shuffle join, whose skewed partitions adaptive execution splits.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,8 @@ class Keyed:
     df: DataFrame
     rows: int
     size_bytes: int
+    # Whether the natural-key hash of the members is collision-free, per lookup kind, once checked.
+    hash_unique: dict = field(default_factory=dict)
 
 
 def order_columns(columns: list[str]) -> list[Column]:
@@ -126,6 +129,25 @@ def sized(df: DataFrame, side: Keyed | None) -> DataFrame:
     return df
 
 
+def natural_hash(columns: list[Column], null_safe: bool) -> Column:
+    """A 64-bit hash of a composite natural key.
+
+    For null-safe matching NULL flags are hashed too, so ('a', NULL) and (NULL, 'a') differ. For
+    plain equality the hash is NULL when any column is NULL, because such a key matches nothing.
+    """
+    if null_safe:
+        return F.xxhash64(*columns, *[c.isNull() for c in columns])
+    any_null = reduce(lambda a, b: a | b, [c.isNull() for c in columns])
+    return F.when(~any_null, F.xxhash64(*columns))
+
+
+def _hash_is_unique(dim: DataFrame, columns: list[str], null_safe: bool) -> bool:
+    """True when distinct members of ``dim`` never share a natural-key hash (one small aggregate)."""
+    hashed = dim.select(natural_hash([F.col(c) for c in columns], null_safe).alias("__h")).where(F.col("__h").isNotNull())
+    stats = hashed.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("__h").alias("d")).first()
+    return stats["n"] == stats["d"]
+
+
 def lookup_key(
     df: DataFrame,
     dim: DataFrame,
@@ -134,14 +156,37 @@ def lookup_key(
     null_safe: bool = False,
     dim_size: Keyed | None = None,
     key_alias: str | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """Left-join ``dim`` to find ``key`` for each row of ``df`` by a composite natural key.
 
     ``on`` pairs a column of ``df`` with a column of ``dim``. With plain equality a NULL on either
     side never matches, so such rows get a NULL key; ``null_safe`` makes NULL equal to NULL. Every
     row of ``df`` is kept; it repeats only if the natural key is not unique in ``dim``.
+
+    With ``hashed`` (and the measured ``dim_size``), the join runs on a 64-bit hash of the natural
+    key once the dimension's members are proven to have no colliding hashes, so the shuffle carries
+    8 bytes per row instead of every natural-key column. If any hashes collide, the exact join on
+    all columns is used instead. The hashed join is exact when every non-NULL key of ``df`` is a
+    member of ``dim``, as when facts are resolved against dimensions built from the same records;
+    use it only then.
     """
     out_key = key_alias or key
+    right_columns = [d for _, d in on]
+    if hashed and dim_size is not None and len(on) > 1:
+        kind = (null_safe, tuple(right_columns))
+        if kind not in dim_size.hash_unique:
+            dim_size.hash_unique[kind] = _hash_is_unique(dim, right_columns, null_safe)
+        if dim_size.hash_unique[kind]:
+            types = dict(dim.dtypes)
+            right = dim.select(
+                F.col(key).alias(out_key), natural_hash([F.col(c) for c in right_columns], null_safe).alias("__lk_hash")
+            ).where(F.col("__lk_hash").isNotNull())
+            mapping_size = Keyed(right, dim_size.rows, dim_size.rows * 24)
+            right = sized(right, mapping_size)
+            left_hash = natural_hash([df[left].cast(types[r]) for left, r in on], null_safe)
+            left = df.withColumn("__lk_hash", left_hash)
+            return left.join(right, "__lk_hash", "left").drop("__lk_hash")
     aliases = [f"__lk{i}" for i in range(len(on))]
     right = dim.select(F.col(key).alias(out_key), *[F.col(d).alias(a) for (_, d), a in zip(on, aliases)])
     right = sized(right, dim_size)

@@ -268,6 +268,7 @@ def resolve_keys(
             null_safe=null_safe,
             dim_size=star.size(table),
             key_alias=alias,
+            hashed=True,
         )
         return out.drop(*natural(table))
 

@@ -34,3 +34,24 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(star_queries.with_amount(spark, sf0001))
     read_schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "customer_email" not in read_schema and "sale_quantity" in read_schema
+
+
+def test_fact_lookups_join_on_the_natural_key_hash(spark, sf0001):
+    plan = _plan(star_queries.fact_sales(spark, sf0001))
+    assert "xxhash64" in plan
+
+
+def test_fact_lookups_stay_exact_without_broadcasts(spark, sf0001):
+    from salesmart.functions.cleaning import clean_sales
+    from salesmart.operators.star import build_star
+    from salesmart.sources.tables import read_pet_sales
+
+    cleaned = clean_sales(read_pet_sales(spark, sf0001))
+    expected = sorted(map(tuple, build_star(cleaned)["fact_sales"].collect()))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        star = build_star(cleaned)
+        assert sorted(map(tuple, star["fact_sales"].collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
