@@ -37,8 +37,15 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 
 
 def test_fact_lookups_join_on_the_natural_key_hash(spark, sf0001):
-    plan = _plan(star_queries.fact_sales(spark, sf0001))
-    assert "xxhash64" in plan
+    from salesmart.functions.cleaning import clean_sales
+    from salesmart.operators.star import build_dimensions, resolve_keys
+    from salesmart.sources.tables import read_pet_sales
+
+    cleaned = clean_sales(read_pet_sales(spark, sf0001))
+    plan = _plan(resolve_keys(cleaned, build_dimensions(cleaned), keep=["sale_quantity"]))
+    assert plan.count("xxhash64") >= 7
+    join_keys = [line for line in plan.splitlines() if "HashJoin" in line and "__lk" in line]
+    assert join_keys and all("product_description" not in line for line in join_keys)
 
 
 def test_fact_lookups_stay_exact_without_broadcasts(spark, sf0001):
