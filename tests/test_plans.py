@@ -44,9 +44,9 @@ def test_fact_lookups_join_on_the_natural_key_hash(spark, sf0001):
     cleaned = clean_sales(read_pet_sales(spark, sf0001))
     plan = _plan(resolve_keys(cleaned, build_dimensions(cleaned), keep=["sale_quantity"]))
     assert plan.count("xxhash64") >= 7
-    join_keys = [line for line in plan.splitlines() if line.startswith("Left keys")]
+    join_keys = [line for line in plan.splitlines() if line.startswith("Left keys") and "__partition" not in line]
     assert len(join_keys) == 7
-    assert all("__lk_hash" in line and "product_description" not in line for line in join_keys)
+    assert all(line.startswith("Left keys [1]: [__lk_hash") for line in join_keys)
 
 
 def test_fact_lookups_stay_exact_without_broadcasts(spark, sf0001):
