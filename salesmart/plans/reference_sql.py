@@ -36,21 +36,39 @@ def _eq(null_safe: bool) -> str:
     return " IS NOT DISTINCT FROM " if null_safe else " = "
 
 
-def _dim_cte(table: str) -> str:
+def _members_sql(table: str, source: str, parent: str | None) -> str:
+    """Distinct members of a dimension in the records of ``source``, parent key looked up in ``parent``."""
     dim = DIMENSIONS[table]
-    natural = dim.natural_key()
-    order = ", ".join(f"{c} NULLS FIRST" for c in natural)
     columns = [f"{_source_expr(src)} AS {name}" for name, src in dim.attributes.items()]
     joins = ""
     if dim.parent:
-        parent = DIMENSIONS[dim.parent]
-        cond = " AND ".join(f"c.{src} IS NOT DISTINCT FROM par.{name}" for name, src in parent.attributes.items())
-        joins = f" LEFT JOIN {dim.parent} par ON {cond}"
+        parent_dim = DIMENSIONS[dim.parent]
+        cond = " AND ".join(f"c.{src} IS NOT DISTINCT FROM par.{name}" for name, src in parent_dim.attributes.items())
+        joins = f" LEFT JOIN {parent or dim.parent} par ON {cond}"
         columns.append(f"par.{dim.parent_key} AS {dim.parent_key}")
-    members = f"SELECT DISTINCT {', '.join(columns)} FROM cleaned c{joins}"
+    return f"SELECT DISTINCT {', '.join(columns)} FROM {source} c{joins}"
+
+
+def _dim_cte(table: str, source: str = "cleaned", name: str | None = None, parent: str | None = None) -> str:
+    dim = DIMENSIONS[table]
+    natural = dim.natural_key()
+    order = ", ".join(f"{c} NULLS FIRST" for c in natural)
     return (
-        f"{table} AS (SELECT row_number() OVER (ORDER BY {order}) AS {dim.key}, {', '.join(natural)} "
-        f"FROM ({members}) m)"
+        f"{name or table} AS (SELECT row_number() OVER (ORDER BY {order}) AS {dim.key}, {', '.join(natural)} "
+        f"FROM ({_members_sql(table, source, parent)}) m)"
+    )
+
+
+def _appended_dim_cte(table: str, existing: str, source: str, name: str, parent: str | None = None) -> str:
+    """Existing members keep their keys; unseen members of ``source`` (NULLs equal) follow in key order."""
+    dim = DIMENSIONS[table]
+    natural = dim.natural_key()
+    order = ", ".join(f"{c} NULLS FIRST" for c in natural)
+    unseen = " AND ".join(f"e.{c} IS NOT DISTINCT FROM m.{c}" for c in natural)
+    return (
+        f"{name} AS (SELECT {dim.key}, {', '.join(natural)} FROM {existing} UNION ALL "
+        f"SELECT (SELECT count(*) FROM {existing}) + row_number() OVER (ORDER BY {order}), {', '.join(natural)} "
+        f"FROM ({_members_sql(table, source, parent)}) m WHERE NOT EXISTS (SELECT 1 FROM {existing} e WHERE {unseen}))"
     )
 
 
@@ -423,3 +441,15 @@ CHECK_NOT_NULL_SQL = _star(
     "SELECT 'fact_sales' AS table_name, 'quantity' AS column_name, CAST(count(*) AS BIGINT) AS violations "
     "FROM fact_sales WHERE quantity IS NULL"
 )
+
+# Deliveries ingested before 2021-01-01 00:00 UTC are loaded first; later ones are appended.
+APPEND_HISTORY_IN_TWO_BATCHES_SQL = with_ctes(
+    CLEANED_CTE,
+    "older AS (SELECT * FROM cleaned WHERE ingested_at < TIMESTAMPTZ '2021-01-01 00:00:00+00')",
+    "newer AS (SELECT * FROM cleaned WHERE NOT (ingested_at < TIMESTAMPTZ '2021-01-01 00:00:00+00'))",
+    _dim_cte("dim_product_category", source="older", name="categories_1"),
+    _dim_cte("dim_product", source="older", name="products_1", parent="categories_1"),
+    _appended_dim_cte("dim_product_category", "categories_1", "newer", "categories_2"),
+    _appended_dim_cte("dim_product", "products_1", "newer", "products_2", parent="categories_2"),
+    body="SELECT * FROM products_2",
+)
