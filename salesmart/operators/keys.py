@@ -21,6 +21,7 @@ larger ones use a shuffle join, whose skewed partitions adaptive execution split
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -37,6 +38,8 @@ _OFFSET = "__offset"
 # Fixed per-row overhead used when sizing a table for broadcast: row header plus fixed-width fields.
 _ROW_OVERHEAD_BYTES = 16
 _DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
+# Size of a table read back from storage whose bytes were not measured: never broadcast by hint.
+UNKNOWN_SIZE = 1 << 62
 
 
 @dataclass
@@ -49,6 +52,10 @@ class Keyed:
     # Whether the natural-key hash of the members is collision-free, per lookup kind, once checked.
     hash_unique: dict = field(default_factory=dict)
 
+    @property
+    def measured(self) -> bool:
+        return self.size_bytes < UNKNOWN_SIZE
+
 
 def order_columns(columns: list[str]) -> list[Column]:
     """Ascending order with NULLs first; strings compare by code point (Spark's binary order)."""
@@ -148,6 +155,25 @@ def _hash_is_unique(dim: DataFrame, columns: list[str], null_safe: bool) -> bool
     return stats["n"] == stats["d"]
 
 
+def check_hashes(checks: list[tuple[DataFrame, list[str], bool, Keyed]]) -> None:
+    """Prove hash uniqueness for several lookups at once, as concurrent jobs.
+
+    Each item is (dimension, natural-key columns, null_safe, its Keyed); results are cached on the
+    Keyed so that later lookups with ``hashed=True`` use them without another job.
+    """
+    pending = [
+        (dim, cols, safe, size)
+        for dim, cols, safe, size in checks
+        if size.measured and (safe, tuple(cols)) not in size.hash_unique
+    ]
+    if not pending:
+        return
+    with ThreadPoolExecutor(max_workers=len(pending)) as pool:
+        results = list(pool.map(lambda item: _hash_is_unique(item[0], item[1], item[2]), pending))
+    for (dim, cols, safe, size), unique in zip(pending, results):
+        size.hash_unique[(safe, tuple(cols))] = unique
+
+
 def lookup_key(
     df: DataFrame,
     dim: DataFrame,
@@ -164,7 +190,7 @@ def lookup_key(
     side never matches, so such rows get a NULL key; ``null_safe`` makes NULL equal to NULL. Every
     row of ``df`` is kept; it repeats only if the natural key is not unique in ``dim``.
 
-    With ``hashed`` (and the measured ``dim_size``), the join runs on a 64-bit hash of the natural
+    With ``hashed`` (and a measured ``dim_size``), the join runs on a 64-bit hash of the natural
     key once the dimension's members are proven to have no colliding hashes, so the shuffle carries
     8 bytes per row instead of every natural-key column. If any hashes collide, the exact join on
     all columns is used instead. The hashed join is exact when every non-NULL key of ``df`` is a
@@ -173,7 +199,7 @@ def lookup_key(
     """
     out_key = key_alias or key
     right_columns = [d for _, d in on]
-    if hashed and dim_size is not None and len(on) > 1:
+    if hashed and dim_size is not None and dim_size.measured and len(on) > 1:
         kind = (null_safe, tuple(right_columns))
         if kind not in dim_size.hash_unique:
             dim_size.hash_unique[kind] = _hash_is_unique(dim, right_columns, null_safe)

@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.keys import Keyed, lookup_key, number_rows
+from salesmart.operators.keys import Keyed, check_hashes, lookup_key, number_rows
 from salesmart.schemas import STAR_TABLE_TYPES
 
 
@@ -248,6 +248,15 @@ def resolve_keys(
     ``match_pet=False`` lets a buyer with several pets match several customers.
     """
     keep = keep or []
+    lookups = []
+    for table in DIMENSION_BUILD_ORDER:
+        columns = list(DIMENSIONS[table].attributes)
+        if table == "dim_customer" and match_pet:
+            columns.append("pet_id")
+        if table == "dim_product":
+            columns.append("category_id")
+        lookups.append((star[table], columns, null_safe, star.size(table)))
+    check_hashes(lookups)
     selected = [F.col(c) for c in keep]
     for table in DIMENSION_BUILD_ORDER:
         dim = DIMENSIONS[table]
