@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB that states what the star, mart and report questions return.
+"""Expected-result SQL for DuckDB that states what the star, mart and report questions return.
 
 Each constant is a complete query over the input tables registered as views under their own names
 (``pet_sales``, ...). The queries are written in the plainest shape, joining every record before
