@@ -43,6 +43,7 @@ class Dimension:
         return [name for name, _ in STAR_TABLE_TYPES[self.table] if name != self.key]
 
     def attribute_exprs(self, prefix: str = "") -> list[Column]:
+        """The dimension's columns as expressions over a cleaned record, named ``prefix + column``."""
         return [F.expr(source).alias(prefix + name) for name, source in self.attributes.items()]
 
 
@@ -175,6 +176,11 @@ class Star:
         return {name: keyed.df for name, keyed in self.tables.items()}
 
 
+def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Select an entity's columns under their warehouse names: ``mapping`` is new name to expression."""
+    return df.select(*[F.expr(source).alias(name) for name, source in mapping.items()])
+
+
 def member_candidates(
     dim: Dimension, cleaned: DataFrame, parents: dict[str, Keyed], carry: list[str] | None = None
 ) -> DataFrame:

@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.keys import order_columns
-from salesmart.schemas import MART_GRAIN, MART_TABLE_TYPES, STAR_TABLE_TYPES
+from salesmart.schemas import MART_GRAIN, MART_TABLE_TYPES, STAR_TABLE_TYPES, struct_of
 
 WRITE_MODES = ("errorifexists", "overwrite", "append")
 
@@ -148,8 +148,6 @@ def stored_in_order(spark: SparkSession, path: str, grain: list[str]) -> bool:
     Checked without collecting rows: within each file every row is compared with the row before it,
     and across files each file's first row with the previous file's last row.
     """
-    from pyspark.sql import Window
-
     rows = spark.read.parquet(path).select(
         *grain, F.input_file_name().alias("__file"), F.monotonically_increasing_id().alias("__pos")
     )
@@ -177,3 +175,22 @@ def stored_in_order(spark: SparkSession, path: str, grain: list[str]) -> bool:
         (F.col("__k") > 1) & ~_lexicographic_le([f"__before_{c}" for c in grain], [f"__first_{c}" for c in grain])
     ).limit(1).count()
     return across_bad == 0
+
+
+def create_tables(spark: SparkSession, database: str, location: str) -> list[str]:
+    """Register the eight star and six mart tables, typed, in ``database`` if they are missing.
+
+    Each table is a Parquet table stored under ``location/<table>``; existing tables are left as
+    they are. Returns the names of the tables created.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    created = []
+    for table, columns in {**STAR_TABLE_TYPES, **MART_TABLE_TYPES}.items():
+        name = f"{database}.{table}"
+        if spark.catalog.tableExists(name):
+            continue
+        spark.catalog.createTable(
+            name, path=table_location(location, table), source="parquet", schema=struct_of(columns)
+        )
+        created.append(table)
+    return created

@@ -76,3 +76,12 @@ def test_fact_partitioned_by_year(spark, workdir):
     counts = {r.year: r["count"] for r in stored.groupBy("year").count().collect()}
     assert counts == {2021: 1, 2022: 1, None: 1}
     assert stored.where(F.col("year") == 2022).count() == 1
+
+
+def test_create_tables_registers_typed_tables_once(spark, workdir):
+    created = storage.create_tables(spark, "salesmart_test", workdir)
+    assert len(created) == 14
+    assert storage.create_tables(spark, "salesmart_test", workdir) == []
+    columns = {c.name: c.dataType for c in spark.catalog.listColumns("salesmart_test.mart_date")}
+    assert columns["monthly_revenue"] == "decimal(20,2)" and columns["year"] == "int"
+    assert spark.table("salesmart_test.fact_sales").count() == 0

@@ -79,3 +79,11 @@ def test_dimension_text_compared_exactly(spark):
     star = build_star(clean_sales(sales_frame(spark, rows)))
     assert star["dim_store"].count() == 2
     assert star["dim_product"].count() == 1
+
+
+def test_project_rename(spark):
+    from salesmart.operators.star import project_rename
+
+    df = sales_frame(spark, [{}])
+    out = project_rename(df, {"name": "store_name", "rating": "CAST(product_rating AS DECIMAL(10,2))"})
+    assert out.columns == ["name", "rating"] and dict(out.dtypes)["rating"] == "decimal(10,2)"
