@@ -183,7 +183,7 @@ def create_tables(spark: SparkSession, database: str, location: str) -> list[str
     Each table is a Parquet table stored under ``location/<table>``; existing tables are left as
     they are. Returns the names of the tables created.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{table_location(location, '_database')}'")
     created = []
     for table, columns in {**STAR_TABLE_TYPES, **MART_TABLE_TYPES}.items():
         name = f"{database}.{table}"
