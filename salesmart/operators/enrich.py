@@ -97,10 +97,11 @@ REBUILT_RECORD_COLUMNS = [
 
 
 def _record_names(table: str) -> dict[str, str]:
-    """Dimension column to record column, the inverse of how the dimension was taken."""
-    return {name: source for name, source in DIMENSIONS[table].attributes.items() if source.isidentifier()} | (
-        {"product_rating": "product_rating"} if table == "dim_product" else {}
-    )
+    """Dimension column to the record column it was taken from (casts undone by name)."""
+    names = {}
+    for column, source in DIMENSIONS[table].attributes.items():
+        names[column] = source if source.isidentifier() else column
+    return names
 
 
 def rebuild_records(star: Star) -> DataFrame:
