@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.cleaning import clean_sales
 from salesmart.operators import audit
+from salesmart.operators.incremental import BATCH, append_deliveries
+from salesmart.operators.keys import UNKNOWN_SIZE, Keyed
 from salesmart.operators.marts import build_marts as mart_frames
 from salesmart.operators.star import Star, build_star
 from salesmart.plans.context import Warehouse, warehouse
@@ -43,6 +45,35 @@ def publish_star(spark: SparkSession, star: Star, target: str, mode: str = "erro
     return storage.write_star_tables(spark, tables, target, mode)
 
 
+def append_to_stored_star(spark: SparkSession, records: DataFrame, target: str) -> dict[str, int]:
+    """Append cleaned sale records to the star stored under ``target`` as one delivery.
+
+    Members not yet present (natural key, NULLs equal) get keys after the largest stored ones, every
+    record becomes a fact after the largest ``sale_id``; stored rows never change. Returns the rows
+    added per table.
+    """
+    stored = storage.read_tables(spark, target, STAR_WRITE_ORDER)
+    star = Star({t: Keyed(df, 0, UNKNOWN_SIZE) for t, df in stored.items()})
+    result = append_deliveries(star, records.withColumn(BATCH, F.lit(1)))
+    typed = {t: storage.conform(result.added[t], STAR_TABLE_TYPES[t]) for t in STAR_WRITE_ORDER}
+    storage.write_table_set(spark, typed, target, "append", order=STAR_WRITE_ORDER)
+    return result.counts
+
+
+def write_star_job(spark: SparkSession, raw: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the star of typed sale records in the given mode and count each table read back.
+
+    ``errorifexists`` fails if any star table exists, ``overwrite`` replaces all eight, and
+    ``append`` adds only unseen members and the new facts to an existing star, keeping its keys.
+    """
+    cleaned = clean_sales(raw)
+    if mode == "append" and all(storage.path_exists(spark, storage.table_location(target, t)) for t in STAR_WRITE_ORDER):
+        append_to_stored_star(spark, cleaned, target)
+    else:
+        publish_star(spark, build_star(cleaned), target, "overwrite" if mode == "append" else mode)
+    return stored_row_counts(spark, target, STAR_WRITE_ORDER)
+
+
 def _count_rows(name_column: str, frames: dict[str, DataFrame], order: list[str]) -> DataFrame:
     return reduce(
         DataFrame.unionByName,

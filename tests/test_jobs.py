@@ -85,3 +85,22 @@ def test_create_tables_registers_typed_tables_once(spark, workdir):
     columns = {c.name: c.dataType for c in spark.catalog.listColumns("salesmart_test.mart_date")}
     assert columns["monthly_revenue"] == "decimal(20,2)" and columns["year"] == "int"
     assert spark.table("salesmart_test.fact_sales").count() == 0
+
+
+def test_append_mode_adds_only_unseen_members_and_keeps_keys(spark, workdir):
+    from salesmart.plans.jobs import write_star_job
+
+    first = sales_frame(spark, [{"store_name": "M"}, {"store_name": "Z"}])
+    later = sales_frame(spark, [{"store_name": "A"}, {"store_name": "M"}])
+    write_star_job(spark, first, workdir)
+    before = {r.store_name: r.store_id for r in spark.read.parquet(f"{workdir}/dim_store").collect()}
+    with pytest.raises(FileExistsError):
+        write_star_job(spark, later, workdir)
+    counts = {r.table_name: r.row_count for r in write_star_job(spark, later, workdir, mode="append").collect()}
+    after = {r.store_name: r.store_id for r in spark.read.parquet(f"{workdir}/dim_store").collect()}
+    assert after == {**before, "A": 3}
+    assert counts["fact_sales"] == 4 and counts["dim_customer"] == 1
+    sale_ids = sorted(r.sale_id for r in spark.read.parquet(f"{workdir}/fact_sales").collect())
+    assert sale_ids == [1, 2, 3, 4]
+    write_star_job(spark, first, workdir, mode="overwrite")
+    assert spark.read.parquet(f"{workdir}/fact_sales").count() == 2
