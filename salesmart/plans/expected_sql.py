@@ -1,7 +1,8 @@
 """Expected-result SQL for DuckDB that states what the star, mart and report questions return.
 
 Each constant is a complete query over the input tables registered as views under their own names
-(``pet_sales``, ...). The queries are written in the plainest shape, joining every record before
+(``pet_sales``, ...). Timestamps are returned as UTC wall-clock values without a zone, as Spark
+returns them in a UTC session. The queries are written in the plainest shape, joining every record before
 deduplicating or grouping, so that comparing them with the Spark jobs (which deduplicate before
 joining and aggregate before enriching) checks those rewrites as well. Tests compare both.
 """
@@ -28,7 +29,7 @@ def _cleaned_column(name: str, kind: str) -> str:
 CLEANED_CTE = (
     "cleaned AS (SELECT "
     + ", ".join(_cleaned_column(n, k) for n, k in SALE_RECORD_COLUMNS)
-    + ", coalesce(source_file, '') AS source_file, ingested_at FROM pet_sales)"
+    + ", coalesce(source_file, '') AS source_file, timezone('UTC', ingested_at) AS ingested_at FROM pet_sales)"
 )
 
 
@@ -207,19 +208,20 @@ FACT_SALES_PET_FANOUT_SQL = with_ctes(CLEANED_CTE, *ALL_DIM_CTES, fact_cte(match
 FILL_BLANK_STRINGS_SQL = (
     "SELECT "
     + ", ".join(f"coalesce({n}, '') AS {n}" if k == "string" else n for n, k in SALE_RECORD_COLUMNS)
-    + ", coalesce(source_file, '') AS source_file, ingested_at FROM pet_sales"
+    + ", coalesce(source_file, '') AS source_file, timezone('UTC', ingested_at) AS ingested_at FROM pet_sales"
 )
 PARSE_DATES_SQL = (
     "SELECT "
     + ", ".join(_cleaned_column(n, "keep") for n, _ in SALE_RECORD_COLUMNS)
-    + ", source_file, ingested_at FROM pet_sales"
+    + ", source_file, timezone('UTC', ingested_at) AS ingested_at FROM pet_sales"
 )
 WITH_AMOUNT_SQL = (
-    "SELECT source_file, ingested_at, id, sale_quantity, sale_total_price, "
+    "SELECT source_file, timezone('UTC', ingested_at) AS ingested_at, id, sale_quantity, sale_total_price, "
     "CAST(sale_quantity * sale_total_price AS DECIMAL(23,2)) AS amount FROM pet_sales"
 )
 WITH_YEAR_MONTH_SQL = (
-    "SELECT source_file, ingested_at, id, sale_date, sale_day, CAST(year(sale_day) AS INTEGER) AS year, "
+    "SELECT source_file, timezone('UTC', ingested_at) AS ingested_at, id, sale_date, sale_day, "
+    "CAST(year(sale_day) AS INTEGER) AS year, "
     "CAST(month(sale_day) AS INTEGER) AS month FROM (SELECT *, "
     f"CASE WHEN regexp_full_match(sale_date, '{_DATE_PATTERN}') THEN CAST(try_strptime(sale_date, '%m/%d/%Y') AS DATE) END "
     "AS sale_day FROM pet_sales) s"
@@ -445,8 +447,8 @@ CHECK_NOT_NULL_SQL = _star(
 # Deliveries ingested before 2021-01-01 00:00 UTC are loaded first; later ones are appended.
 APPEND_HISTORY_IN_TWO_BATCHES_SQL = with_ctes(
     CLEANED_CTE,
-    "older AS (SELECT * FROM cleaned WHERE ingested_at < TIMESTAMPTZ '2021-01-01 00:00:00+00')",
-    "newer AS (SELECT * FROM cleaned WHERE NOT (ingested_at < TIMESTAMPTZ '2021-01-01 00:00:00+00'))",
+    "older AS (SELECT * FROM cleaned WHERE ingested_at < TIMESTAMP '2021-01-01 00:00:00')",
+    "newer AS (SELECT * FROM cleaned WHERE NOT (ingested_at < TIMESTAMP '2021-01-01 00:00:00'))",
     _dim_cte("dim_product_category", source="older", name="categories_1"),
     _dim_cte("dim_product", source="older", name="products_1", parent="categories_1"),
     _appended_dim_cte("dim_product_category", "categories_1", "newer", "categories_2"),
