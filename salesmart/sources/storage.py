@@ -12,6 +12,7 @@ reader skip files by key range. The fact table can be stored partitioned by sale
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,9 +68,10 @@ def write_table_set(
 ) -> dict[str, str]:
     """Write several tables as one unit, in ``order`` (parents first), and return their locations.
 
-    The tables are written to a fresh staging folder under ``target``. Only when all of them are
-    written are they published: moved into place (default mode), or handed to Spark's writer with
-    ``overwrite`` or ``append``. Any failure before publishing leaves the target untouched.
+    The tables are written concurrently to a fresh staging folder under ``target``. Only when all of
+    them are written are they published, in ``order``: moved into place (default mode), or handed to
+    Spark's writer with ``overwrite`` or ``append``. Any failure before publishing leaves the target
+    untouched.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; use one of {WRITE_MODES}")
@@ -81,8 +83,10 @@ def write_table_set(
             raise FileExistsError(f"tables already exist under {target}: {', '.join(existing)}")
     staging = table_location(target, f"_staging-{uuid.uuid4().hex[:12]}")
     try:
-        for table in order:
-            tables[table].write.mode("errorifexists").parquet(table_location(staging, table))
+        # Staged tables are invisible to readers, so they are written side by side; publishing
+        # below follows ``order``, so a reader never sees a child table before its parent.
+        with ThreadPoolExecutor(max_workers=max(1, min(len(order), 8))) as pool:
+            list(pool.map(lambda t: tables[t].write.mode("errorifexists").parquet(table_location(staging, t)), order))
         for table in order:
             staged = table_location(staging, table)
             if mode == "errorifexists":
