@@ -136,28 +136,29 @@ SUPPLIER = Dimension(
 DIMENSIONS: dict[str, Dimension] = {d.table: d for d in [PET, CUSTOMER, SELLER, CATEGORY, PRODUCT, STORE, SUPPLIER]}
 # Parents before children.
 DIMENSION_BUILD_ORDER = ["dim_pet", "dim_product_category", "dim_customer", "dim_seller", "dim_product", "dim_store", "dim_supplier"]
-# Dimensions in each wave depend only on earlier waves, so a wave's jobs can run side by side.
-DIMENSION_WAVES = [
-    ["dim_pet", "dim_product_category", "dim_seller", "dim_store", "dim_supplier"],
-    ["dim_customer", "dim_product"],
-]
 
 
-def run_in_waves(tables: list[str], build) -> dict:
-    """Call ``build(table)`` for each table, wave by wave, submitting a wave's Spark jobs concurrently.
+def run_by_dependency(tables: list[str], build) -> dict:
+    """Call ``build(table, parents)`` for each table as soon as its parent dimension is built.
 
-    Independent dimensions are small jobs; running them side by side keeps the cluster busy instead
-    of waiting for each one in turn. Results are returned by table name.
+    ``parents`` maps the parent's table name to its result (empty for dimensions without a parent
+    in ``tables``). Independent dimensions are small jobs; submitting them side by side from driver
+    threads keeps the cluster busy instead of waiting for each one in turn.
     """
-    results = {}
-    for wave in DIMENSION_WAVES:
-        members = [t for t in wave if t in tables]
-        if not members:
-            continue
-        with ThreadPoolExecutor(max_workers=len(members)) as pool:
-            for table, value in zip(members, pool.map(build, members)):
-                results[table] = value
-    return results
+    ordered = [t for t in DIMENSION_BUILD_ORDER if t in tables]
+    if not ordered:
+        return {}
+    futures = {}
+    with ThreadPoolExecutor(max_workers=len(ordered)) as pool:
+
+        def task(table: str):
+            parent = DIMENSIONS[table].parent
+            ready = {parent: futures[parent].result()} if parent in futures else {}
+            return build(table, ready)
+
+        for table in ordered:
+            futures[table] = pool.submit(task, table)
+        return {table: future.result() for table, future in futures.items()}
 
 
 @dataclass
@@ -230,9 +231,7 @@ def build_dimensions(cleaned: DataFrame, tables: list[str] | None = None) -> Sta
         if parent:
             wanted.add(parent)
     star = Star()
-    for wave in DIMENSION_WAVES:
-        built = run_in_waves([t for t in wave if t in wanted], lambda t: build_dimension(DIMENSIONS[t], cleaned, star.tables))
-        star.tables.update(built)
+    star.tables.update(run_by_dependency(list(wanted), lambda t, ready: build_dimension(DIMENSIONS[t], cleaned, ready)))
     return star
 
 

@@ -17,12 +17,11 @@ from salesmart.functions.cleaning import clean_sales
 from salesmart.operators import marts as mart_ops
 from salesmart.operators.star import (
     DIMENSION_BUILD_ORDER,
-    DIMENSION_WAVES,
     DIMENSIONS,
     Star,
     build_dimension,
     build_fact,
-    run_in_waves,
+    run_by_dependency,
 )
 from salesmart.sources.tables import read_pet_sales, table_path
 
@@ -49,10 +48,12 @@ class Warehouse:
         wanted = set(DIMENSION_BUILD_ORDER if tables is None else tables)
         wanted |= {DIMENSIONS[t].parent for t in list(wanted) if DIMENSIONS[t].parent}
         with self._lock:
-            for wave in DIMENSION_WAVES:
-                missing = [t for t in wave if t in wanted and t not in self._dims.tables]
-                built = run_in_waves(missing, lambda t: build_dimension(DIMENSIONS[t], self.cleaned, self._dims.tables))
-                self._dims.tables.update(built)
+            missing = [t for t in DIMENSION_BUILD_ORDER if t in wanted and t not in self._dims.tables]
+            known = dict(self._dims.tables)
+            built = run_by_dependency(
+                missing, lambda t, ready: build_dimension(DIMENSIONS[t], self.cleaned, {**known, **ready})
+            )
+            self._dims.tables.update(built)
         return self._dims
 
     def dimension(self, table: str) -> DataFrame:
