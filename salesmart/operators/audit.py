@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.incremental import BATCH, rank_deliveries
+from salesmart.operators.keys import sized
 from salesmart.schemas import STAR_WRITE_ORDER
 
 PRIMARY_KEYS = [
@@ -92,3 +94,37 @@ def row_counts(raw: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     raw_count = raw.agg(F.count(F.lit(1))).scalar()
     ok = F.when(F.col("table_name") == "fact_sales", F.col("row_count") == raw_count).otherwise(F.lit(True))
     return counts.select("table_name", F.col("row_count").cast("long"), ok.alias("ok"))
+
+
+def _utc_day(timestamp: F.Column) -> F.Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / F.lit(86400)).cast("int"))
+
+
+def late_records_by_month(records: DataFrame) -> DataFrame:
+    """Per calendar month of sale: records, how many arrived late, and their share.
+
+    Only the first delivery of each file counts; re-sent copies are skipped. A record is late when
+    its sale day lies before the (UTC) day the previous file arrived: it should have been in that
+    earlier file. Files are ranked by first arrival, then name, with the distributed dense
+    numbering, and the previous file is found by an equi-join on rank. Records of the first file,
+    and records without a sale date (the NULL month), are never late.
+    """
+    deliveries = records.select(F.col("source_file").alias("file_name"), F.col("ingested_at").alias("delivered_at"))
+    ranked = rank_deliveries(deliveries, first_only=True)
+    previous = ranked.df.select((F.col(BATCH) + 1).alias(BATCH), _utc_day(F.col("delivered_at")).alias("__previous_day"))
+    with_previous = ranked.df.join(previous, BATCH, "left").select(
+        F.col("file_name").alias("source_file"), F.col("delivered_at").alias("ingested_at"), "__previous_day"
+    )
+    dated = records.join(sized(with_previous, ranked), ["source_file", "ingested_at"], "inner")
+    late = F.coalesce(F.col("sale_date") < F.col("__previous_day"), F.lit(False))
+    grouped = dated.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late_records")
+    )
+    return grouped.select(
+        F.col("year").cast("int"),
+        F.col("month").cast("int"),
+        F.col("records").cast("long"),
+        F.col("late_records").cast("long"),
+        (F.col("late_records").cast("double") / F.col("records").cast("double")).alias("late_share"),
+    )

@@ -1,4 +1,7 @@
-"""The six data marts, aggregated from the fact table.
+"""The data marts, aggregated from the fact table.
+
+Six standard marts (products, clients, months, stores, suppliers, product quality), plus a seller
+mart and a returns report built the same way on request.
 
 Every mart aggregates the facts first and attaches dimension attributes afterwards: the join then
 touches one row per member instead of one per sale, and the aggregate stays a hash aggregate with
@@ -21,7 +24,7 @@ from salesmart.functions.cleaning import amount
 from salesmart.functions.money import MONEY_TYPE, exact_mean
 from salesmart.operators.keys import attach
 from salesmart.operators.star import Star
-from salesmart.schemas import MART_TABLE_TYPES
+from salesmart.schemas import MART_SELLERS_COLUMNS, MART_TABLE_TYPES
 
 
 def _conform(df: DataFrame, mart: str) -> DataFrame:
@@ -149,6 +152,52 @@ def mart_suppliers(star: Star) -> DataFrame:
     return _conform(enriched, "mart_suppliers")
 
 
+def mart_sellers(star: Star) -> DataFrame:
+    """Per shop assistant: revenue, mean check, number of orders, and the seller's attributes.
+
+    The seller dimension is loaded with every sale; this mart puts it to use the way the store mart
+    does for shops. A NULL seller key forms its own row.
+    """
+    totals = _amount_totals(star["fact_sales"], ["seller_id"]).select(
+        "seller_id",
+        F.col("__amount_sum").cast(MONEY_TYPE).alias("total_revenue"),
+        exact_mean(F.col("__amount_sum"), F.col("__amount_count")).alias("avg_check"),
+        "orders_count",
+    )
+    enriched = attach(
+        totals, star["dim_seller"], "seller_id", ["first_name", "last_name", "email", "country"], star.size("dim_seller")
+    )
+    return enriched.select(*[F.col(name).cast(kind).alias(name) for name, kind in MART_SELLERS_COLUMNS])
+
+
+def returns_by_product(star: Star) -> DataFrame:
+    """Returned items (negative quantity) per product and calendar month of sale.
+
+    ``returned_units`` is minus the summed quantity and ``returned_amount`` the summed absolute line
+    amount of the return lines, both positive whatever sign the export gives the price. Products and
+    months without returns have no row; NULL keys form their own.
+    """
+    returns = star["fact_sales"].where(F.col("quantity") < 0)
+    dated = returns.withColumns(
+        {"year": F.year("date"), "month": F.month("date"), "__amount": amount(F.col("quantity"), F.col("price"))}
+    )
+    totals = dated.groupBy("product_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("returns_count"),
+        (-F.sum("quantity")).cast("long").alias("returned_units"),
+        F.sum(F.abs("__amount")).cast(MONEY_TYPE).alias("returned_amount"),
+    )
+    named = attach(totals, star["dim_product"], "product_id", ["product_name"], star.size("dim_product"))
+    return named.select(
+        "product_id",
+        "product_name",
+        F.col("year").cast("int"),
+        F.col("month").cast("int"),
+        "returns_count",
+        "returned_units",
+        "returned_amount",
+    )
+
+
 MART_BUILDERS = {
     "mart_products": mart_products,
     "mart_clients": mart_clients,

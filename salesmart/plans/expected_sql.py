@@ -455,3 +455,34 @@ APPEND_HISTORY_IN_TWO_BATCHES_SQL = with_ctes(
     _appended_dim_cte("dim_product", "products_1", "newer", "products_2", parent="categories_2"),
     body="SELECT * FROM products_2",
 )
+
+MART_SELLERS_SQL = _star(
+    "SELECT f.seller_id, any_value(se.first_name) AS first_name, any_value(se.last_name) AS last_name, "
+    "any_value(se.email) AS email, any_value(se.country) AS country, "
+    "CAST(sum(f.quantity * f.price) AS DECIMAL(20,2)) AS total_revenue, "
+    f"{_exact_mean('sum(f.quantity * f.price)', 'count(f.quantity * f.price)')} AS avg_check, "
+    "CAST(count(f.sale_id) AS BIGINT) AS orders_count "
+    "FROM fact_sales f LEFT JOIN dim_seller se ON f.seller_id = se.seller_id GROUP BY f.seller_id"
+)
+RETURNS_BY_PRODUCT_SQL = _star(
+    "SELECT f.product_id, any_value(pr.product_name) AS product_name, CAST(year(f.date) AS INTEGER) AS year, "
+    "CAST(month(f.date) AS INTEGER) AS month, CAST(count(*) AS BIGINT) AS returns_count, "
+    "CAST(-sum(f.quantity) AS BIGINT) AS returned_units, CAST(sum(abs(f.quantity * f.price)) AS DECIMAL(20,2)) AS returned_amount "
+    "FROM fact_sales f LEFT JOIN dim_product pr ON f.product_id = pr.product_id WHERE f.quantity < 0 "
+    "GROUP BY f.product_id, year(f.date), month(f.date)"
+)
+LATE_RECORDS_BY_MONTH_SQL = with_ctes(
+    CLEANED_CTE,
+    "deliveries AS (SELECT source_file, ingested_at, row_number() OVER (ORDER BY ingested_at, source_file) AS r "
+    "FROM (SELECT source_file, min(ingested_at) AS ingested_at FROM cleaned GROUP BY source_file) d)",
+    "previous AS (SELECT d.source_file, d.ingested_at, CAST(p.ingested_at AS DATE) AS previous_day "
+    "FROM deliveries d LEFT JOIN deliveries p ON p.r = d.r - 1)",
+    body=(
+        "SELECT CAST(year(c.sale_date) AS INTEGER) AS year, CAST(month(c.sale_date) AS INTEGER) AS month, "
+        "CAST(count(*) AS BIGINT) AS records, "
+        "CAST(count(*) FILTER (WHERE c.sale_date < p.previous_day) AS BIGINT) AS late_records, "
+        "CAST(count(*) FILTER (WHERE c.sale_date < p.previous_day) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS late_share "
+        "FROM cleaned c JOIN previous p ON c.source_file = p.source_file AND c.ingested_at = p.ingested_at "
+        "GROUP BY 1, 2"
+    ),
+)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import audit, reports
+from salesmart.operators import marts as mart_ops
 from salesmart.plans.context import warehouse
 
 
@@ -132,3 +133,18 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Facts whose required quantity is missing."""
     return audit.check_not_null(warehouse(spark, folder).star.frames())
+
+
+def mart_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller mart: revenue, mean check and orders per shop assistant."""
+    return mart_ops.mart_sellers(warehouse(spark, folder).star)
+
+
+def returns_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned units and amount per product and month of sale."""
+    return mart_ops.returns_by_product(warehouse(spark, folder).star)
+
+
+def late_records_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of sale, how many records missed the delivery before their own (sold before it arrived)."""
+    return audit.late_records_by_month(warehouse(spark, folder).cleaned)

@@ -260,6 +260,18 @@ MART_TABLE_TYPES: dict[str, list[tuple[str, str]]] = {
     ],
 }
 
+# Columns of the seller mart, built on request beside the six standard marts.
+MART_SELLERS_COLUMNS: list[tuple[str, str]] = [
+    ("seller_id", "bigint"),
+    ("first_name", "string"),
+    ("last_name", "string"),
+    ("email", "string"),
+    ("country", "string"),
+    ("total_revenue", "decimal(20,2)"),
+    ("avg_check", "decimal(20,2)"),
+    ("orders_count", "bigint"),
+]
+
 # The grain of each mart: its key columns, which are also its storage sort order.
 MART_GRAIN: dict[str, list[str]] = {
     "mart_products": ["product_id"],

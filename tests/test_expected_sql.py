@@ -56,6 +56,9 @@ CASES = {
     "check_primary_keys": (mart_queries.check_primary_keys, expected_sql.CHECK_PRIMARY_KEYS_SQL),
     "check_foreign_keys": (mart_queries.check_foreign_keys, expected_sql.CHECK_FOREIGN_KEYS_SQL),
     "check_not_null": (mart_queries.check_not_null, expected_sql.CHECK_NOT_NULL_SQL),
+    "mart_sellers": (mart_queries.mart_sellers, expected_sql.MART_SELLERS_SQL),
+    "returns_by_product": (mart_queries.returns_by_product, expected_sql.RETURNS_BY_PRODUCT_SQL),
+    "late_records_by_month": (mart_queries.late_records_by_month, expected_sql.LATE_RECORDS_BY_MONTH_SQL),
 }
 
 
