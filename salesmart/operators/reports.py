@@ -241,3 +241,37 @@ def most_reviewed_products(mart_quality: DataFrame, k: int = 10) -> DataFrame:
         k,
         ["product_id", "product_name", "product_reviews", "product_rating"],
     )
+
+
+def discount_by_store(records_with_store: DataFrame) -> DataFrame:
+    """Per store and month of sale: lines sold below list price, their share and the amount given up.
+
+    ``records_with_store`` are cleaned sale records with a resolved ``store_id``. A line counts when
+    quantity, list price and exported amount are all present; it is discounted when the exported
+    amount is below quantity times list price, and the discount is the difference. The list price
+    never reaches the star, so this report reads the records themselves.
+    """
+    full = F.col("sale_quantity").cast("decimal(10,0)") * F.col("product_price")
+    priced = records_with_store.where(
+        F.col("sale_quantity").isNotNull() & F.col("product_price").isNotNull() & F.col("sale_total_price").isNotNull()
+    ).select(
+        "store_id",
+        F.year("sale_date").alias("year"),
+        F.month("sale_date").alias("month"),
+        (F.col("sale_total_price") < full).alias("__discounted"),
+        (full - F.col("sale_total_price")).alias("__gap"),
+    )
+    grouped = priced.groupBy("store_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("__discounted").alias("discounted_lines"),
+        F.sum(F.when(F.col("__discounted"), F.col("__gap"))).alias("__discount"),
+    )
+    return grouped.select(
+        "store_id",
+        F.col("year").cast("int"),
+        F.col("month").cast("int"),
+        F.col("lines").cast("long"),
+        F.col("discounted_lines").cast("long"),
+        (F.col("discounted_lines").cast("double") / F.col("lines").cast("double")).alias("discount_share"),
+        F.coalesce(F.col("__discount"), F.lit(0)).cast(MONEY_TYPE).alias("discount_amount"),
+    )

@@ -486,3 +486,20 @@ LATE_RECORDS_BY_MONTH_SQL = with_ctes(
         "GROUP BY 1, 2"
     ),
 )
+DISCOUNT_BY_STORE_SQL = with_ctes(
+    CLEANED_CTE,
+    DIM_CTES["dim_store"],
+    body=(
+        "SELECT st.store_id, CAST(year(c.sale_date) AS INTEGER) AS year, CAST(month(c.sale_date) AS INTEGER) AS month, "
+        "CAST(count(*) AS BIGINT) AS lines, "
+        "CAST(count(*) FILTER (WHERE c.sale_total_price < c.sale_quantity * c.product_price) AS BIGINT) AS discounted_lines, "
+        "CAST(count(*) FILTER (WHERE c.sale_total_price < c.sale_quantity * c.product_price) AS DOUBLE) "
+        "/ CAST(count(*) AS DOUBLE) AS discount_share, "
+        "CAST(coalesce(sum(c.sale_quantity * c.product_price - c.sale_total_price) "
+        "FILTER (WHERE c.sale_total_price < c.sale_quantity * c.product_price), 0) AS DECIMAL(20,2)) AS discount_amount "
+        "FROM cleaned c LEFT JOIN dim_store st ON "
+        + " AND ".join(f"c.{src} = st.{n}" for n, src in DIMENSIONS["dim_store"].attributes.items())
+        + " WHERE c.sale_quantity IS NOT NULL AND c.product_price IS NOT NULL AND c.sale_total_price IS NOT NULL "
+        "GROUP BY 1, 2, 3"
+    ),
+)

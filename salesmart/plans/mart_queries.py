@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import audit, reports
 from salesmart.operators import marts as mart_ops
+from salesmart.operators.keys import lookup_key
+from salesmart.operators.star import DIMENSIONS
 from salesmart.plans.context import warehouse
 
 
@@ -148,3 +150,22 @@ def returns_by_product(spark: SparkSession, folder: str) -> DataFrame:
 def late_records_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per month of sale, how many records missed the delivery before their own (sold before it arrived)."""
     return audit.late_records_by_month(warehouse(spark, folder).cleaned)
+
+
+def discount_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines sold below list price, their share and the amount given up, per store and month."""
+    wh = warehouse(spark, folder)
+    dims = wh.dimensions(["dim_store"])
+    store = DIMENSIONS["dim_store"]
+    rows = wh.cleaned.select(
+        "sale_date", "sale_quantity", "product_price", "sale_total_price", *store.attribute_exprs("s__")
+    )
+    resolved = lookup_key(
+        rows,
+        dims["dim_store"],
+        [(f"s__{c}", c) for c in store.attributes],
+        "store_id",
+        dim_size=dims.size("dim_store"),
+        hashed=True,
+    )
+    return reports.discount_by_store(resolved)

@@ -59,6 +59,7 @@ CASES = {
     "mart_sellers": (mart_queries.mart_sellers, expected_sql.MART_SELLERS_SQL),
     "returns_by_product": (mart_queries.returns_by_product, expected_sql.RETURNS_BY_PRODUCT_SQL),
     "late_records_by_month": (mart_queries.late_records_by_month, expected_sql.LATE_RECORDS_BY_MONTH_SQL),
+    "discount_by_store": (mart_queries.discount_by_store, expected_sql.DISCOUNT_BY_STORE_SQL),
 }
 
 
