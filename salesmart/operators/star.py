@@ -28,7 +28,7 @@ class Dimension:
 
     ``attributes`` maps each dimension column (in natural-key order, parent key excluded) to the
     expression that produces it from a cleaned record. ``parent`` names the parent table whose key
-    joins the natural key, at position ``parent_position`` among the columns.
+    ``parent_key`` is part of the natural key, in the place the declared table layout gives it.
     """
 
     table: str
@@ -36,7 +36,6 @@ class Dimension:
     attributes: dict[str, str]
     parent: str | None = None
     parent_key: str | None = None
-    parent_position: int = 0
 
     def natural_key(self) -> list[str]:
         """All non-key columns in declared order, the parent key included."""
@@ -66,7 +65,6 @@ CUSTOMER = Dimension(
     },
     parent="dim_pet",
     parent_key="pet_id",
-    parent_position=6,
 )
 SELLER = Dimension(
     "dim_seller",
@@ -98,7 +96,6 @@ PRODUCT = Dimension(
     },
     parent="dim_product_category",
     parent_key="category_id",
-    parent_position=1,
 )
 STORE = Dimension(
     "dim_store",
