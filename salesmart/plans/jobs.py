@@ -39,7 +39,13 @@ def assert_keys_valid(star_tables: dict[str, DataFrame]) -> None:
 
 
 def publish_star(spark: SparkSession, star: Star, target: str, mode: str = "errorifexists") -> dict[str, str]:
-    """Audit the keys of ``star`` and write its eight tables, parents before children."""
+    """Audit the keys of ``star`` and write its eight tables, parents before children.
+
+    Modes are ``errorifexists`` and ``overwrite``; appending to a stored star must add only unseen
+    members and keep stored keys, which ``write_star_job(..., mode="append")`` does.
+    """
+    if mode not in ("errorifexists", "overwrite"):
+        raise ValueError(f"publish_star writes whole stars; use write_star_job to append (got mode {mode!r})")
     tables = star.frames()
     assert_keys_valid(tables)
     return storage.write_star_tables(spark, tables, target, mode)

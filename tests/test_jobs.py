@@ -104,3 +104,9 @@ def test_append_mode_adds_only_unseen_members_and_keeps_keys(spark, workdir):
     assert sale_ids == [1, 2, 3, 4]
     write_star_job(spark, first, workdir, mode="overwrite")
     assert spark.read.parquet(f"{workdir}/fact_sales").count() == 2
+
+
+def test_publish_refuses_blind_append(spark, workdir):
+    star = build_star(clean_sales(sales_frame(spark, _rows())))
+    with pytest.raises(ValueError):
+        publish_star(spark, star, workdir, mode="append")
