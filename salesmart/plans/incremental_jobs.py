@@ -13,7 +13,6 @@ from salesmart.operators.incremental import (
     rank_deliveries,
     with_delivery_rank,
 )
-from salesmart.operators.keys import Keyed
 from salesmart.operators.marts import build_marts as mart_frames
 from salesmart.operators.star import Star, build_dimensions
 from salesmart.plans.context import warehouse
@@ -100,14 +99,23 @@ def load_deliveries_resumably(
     while max_deliveries is None or loaded < max_deliveries:
         committed = store.committed_batch()
         done = store.ledger().where(F.col("load_batch") <= committed).select("file_name")
-        pending = ranked.df.join(done, "file_name", "left_anti")
-        next_rank = pending.agg(F.min(BATCH)).first()[0]
-        if next_rank is None:
+        pending = ranked.df.join(done, "file_name", "left_anti").orderBy(BATCH).limit(1).collect()
+        if not pending:
             break
-        step = ranked.df.where(F.col(BATCH) == next_rank)
-        rows = with_delivery_rank(records, "source_file", "ingested_at", Keyed(step, 1, 0))
-        result = append_deliveries(store.star(), rows)
-        store.apply(committed + 1, result.added, step)
+        step = pending[0]
+        # The next delivery is one row: its file and arrival become literal predicates, so the scan
+        # skips other deliveries' row groups. Its records are stored once, because the step reads
+        # them about ten times, and the stored copy also keeps the step's plans small.
+        rows = (
+            records.where(
+                (F.col("source_file") == F.lit(step["file_name"]))
+                & (F.col("ingested_at") == F.lit(step["delivered_at"]))
+            )
+            .withColumn(BATCH, F.lit(step[BATCH]).cast("long"))
+            .checkpoint(eager=True)
+        )
+        result = append_deliveries(store.star(upto=committed), rows)
+        store.apply(committed + 1, result.added, ranked.df.where(F.col(BATCH) == step[BATCH]))
         loaded += 1
     return loaded
 
