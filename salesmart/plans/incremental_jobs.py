@@ -104,16 +104,10 @@ def load_deliveries_resumably(
             break
         step = pending[0]
         # The next delivery is one row: its file and arrival become literal predicates, so the scan
-        # skips other deliveries' row groups. Its records are stored once, because the step reads
-        # them about ten times, and the stored copy also keeps the step's plans small.
-        rows = (
-            records.where(
-                (F.col("source_file") == F.lit(step["file_name"]))
-                & (F.col("ingested_at") == F.lit(step["delivered_at"]))
-            )
-            .withColumn(BATCH, F.lit(step[BATCH]).cast("long"))
-            .checkpoint(eager=True)
-        )
+        # skips other deliveries' row groups (the append stores the selected records once).
+        rows = records.where(
+            (F.col("source_file") == F.lit(step["file_name"])) & (F.col("ingested_at") == F.lit(step["delivered_at"]))
+        ).withColumn(BATCH, F.lit(step[BATCH]).cast("long"))
         result = append_deliveries(store.star(upto=committed), rows)
         store.apply(committed + 1, result.added, ranked.df.where(F.col(BATCH) == step[BATCH]))
         loaded += 1
