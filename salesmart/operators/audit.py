@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.incremental import BATCH, rank_deliveries
-from salesmart.operators.keys import sized
+from salesmart.operators.keys import Keyed, sized
 from salesmart.schemas import STAR_WRITE_ORDER
 
 PRIMARY_KEYS = [
@@ -116,7 +116,9 @@ def late_records_by_month(records: DataFrame) -> DataFrame:
     with_previous = ranked.df.join(previous, BATCH, "left").select(
         F.col("file_name").alias("source_file"), F.col("delivered_at").alias("ingested_at"), "__previous_day"
     )
-    dated = records.join(sized(with_previous, ranked), ["source_file", "ingested_at"], "inner")
+    # One more 8-byte column than the measured ranking: its bound grows by that much per delivery.
+    bound = Keyed(with_previous, ranked.rows, ranked.size_bytes + 8 * ranked.rows)
+    dated = records.join(sized(with_previous, bound), ["source_file", "ingested_at"], "inner")
     late = F.coalesce(F.col("sale_date") < F.col("__previous_day"), F.lit(False))
     grouped = dated.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month")).agg(
         F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late_records")

@@ -208,7 +208,7 @@ def lookup_key(
             right = dim.select(
                 F.col(key).alias(out_key), natural_hash([F.col(c) for c in right_columns], null_safe).alias("__lk_hash")
             ).where(F.col("__lk_hash").isNotNull())
-            mapping_size = Keyed(right, dim_size.rows, dim_size.rows * 24)
+            mapping_size = Keyed(right, dim_size.rows, dim_size.rows * (_ROW_OVERHEAD_BYTES + 16))
             right = sized(right, mapping_size)
             left_hash = natural_hash([df[left].cast(types[r]) for left, r in on], null_safe)
             left = df.withColumn("__lk_hash", left_hash)
