@@ -87,3 +87,16 @@ def test_project_rename(spark):
     df = sales_frame(spark, [{}])
     out = project_rename(df, {"name": "store_name", "rating": "CAST(product_rating AS DECIMAL(10,2))"})
     assert out.columns == ["name", "rating"] and dict(out.dtypes)["rating"] == "decimal(10,2)"
+
+
+def test_lookup_falls_back_to_all_columns_when_hashes_collide(spark, monkeypatch):
+    from salesmart.operators import keys
+
+    rows = [{"store_name": f"S{i % 3}", "customer_age": None if i == 4 else 30 + i} for i in range(8)]
+    cleaned = clean_sales(sales_frame(spark, rows))
+    hashed = sorted(map(tuple, build_star(cleaned)["fact_sales"].collect()))
+    # Pretend every dimension has a colliding natural-key hash.
+    monkeypatch.setattr(keys, "_hash_is_unique", lambda dim, columns, null_safe: False)
+    exact = sorted(map(tuple, build_star(cleaned)["fact_sales"].collect()))
+    assert exact == hashed
+    assert sum(r[1] is None for r in exact) == 1
