@@ -145,15 +145,12 @@ def fit_toxicity(
     sizes = {row.toxic: row["count"] for row in texts.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
 
-    def all_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for toxic, text in zip(rows["toxic"], rows["text"], strict=True):
-                yield pd.DataFrame({"word": list(set(WORD.findall(text.lower()))), "toxic": toxic})
-
+    words_of = F.array_distinct(F.split(F.lower("text"), r"(?U)\W+"))
     in_toxic, in_clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
     # Telling: in a share of the toxic documents 100 times as large as in clean ones, and not just in a few.
     telling = (
-        texts.mapInPandas(all_words, "word string, toxic int")
+        texts.select("toxic", F.explode(words_of).alias("word"))
+        .where("word <> ''")
         .groupBy("word")
         .agg(in_toxic.alias("n"), in_clean.alias("clean"))
         .where((F.col("n") >= max(3, n_toxic // 60)) & (F.col("n") * n_clean > 100 * n_toxic * (F.col("clean") + 0.5)))
