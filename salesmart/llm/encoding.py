@@ -17,7 +17,7 @@ UNCLEAR_SPACE = re.compile("[\x1c-\x1f]")
 _ENCODERS: dict[tuple, WordEncoder] = {}
 
 
-class _Memory(dict):
+class Memory(dict):
     """Remembers results by word; beyond two times ``most`` words it forgets those not used lately."""
 
     def __init__(self, make: Callable, most: int):
@@ -47,7 +47,7 @@ class WordEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.make = make
-        self.memory = _Memory(lambda word: make(self.ids(word)), most)
+        self.memory = Memory(lambda word: make(self.ids(word)), most)
         self.drops_space = self.ids("a b") == self.ids(" \n a\t\tb\n")
         self.drops_case = self.ids("Ab") == self.ids("ab")
 

@@ -11,9 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import packing, personal_data, quality, simhash, token_counts, toxicity
+from salesmart.llm import (
+    embedding_links,
+    licenses,
+    nearest,
+    packing,
+    personal_data,
+    quality,
+    segmentation,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from salesmart.llm.common import held_out
 from salesmart.llm.encoding import read_vocabulary
+from salesmart.llm.vectors import usable
 from salesmart.session import scratch_folder
 
 #: Ends each packed document, in the word-piece vocabulary.
@@ -91,3 +103,32 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(said(base), 256).alias("base_sha256"),
         said(every).alias("spans"),
     )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The license that each document is, and those that its lines name."""
+    return licenses.scan_licenses(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the largest inner product of 8-bit fractions."""
+    rows = table(spark, folder, "embeddings").where(usable("embedding"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = rows.select(F.col("vec_id").alias("id"), whole.alias("vector"))
+    found = nearest.largest_inner_products(vectors, F.col("id") % 50 == 0, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of every embedding to others of its label, its group, and whether it is the one to keep."""
+    links = embedding_links.link_vectors(table(spark, folder, "embeddings"), threshold=0.98)
+    return links.select(
+        F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept")
+    )
+
+
+def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best segmentations of every document: score, pieces, a checksum of the ids, whether they restore it."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        ways = segmentation.best_segmentations(table(spark, folder, "documents"), file.read(), n=3)
+    return ways.select(F.col("id").alias("doc_id"), "rank", "score", "n_pieces", F.crc32("token_ids").alias("ids_crc32"), "restored")
