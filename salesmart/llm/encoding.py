@@ -42,7 +42,7 @@ class WordEncoder:
     control characters that the libraries class differently is encoded whole.
     """
 
-    def __init__(self, vocabulary: str, make: Callable, most: int = 400_000):
+    def __init__(self, vocabulary: str, make: Callable, most: int = 300_000):
         self.library = Tokenizer.from_str(vocabulary)
         self.library.no_truncation()
         self.library.no_padding()
