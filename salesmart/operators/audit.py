@@ -63,8 +63,9 @@ def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
 def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Rows whose foreign key is not NULL and absent from the parent's key column."""
     keys = parent.select(F.col(parent_key).alias("__parent_key"))
-    orphans = child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("__parent_key"), "left_anti")
-    return orphans.agg(F.count(F.lit(1)).cast("long").alias("violations"))
+    used = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("__rows"))
+    orphans = used.join(keys, F.col(column) == F.col("__parent_key"), "left_anti")
+    return orphans.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias("violations"))
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:

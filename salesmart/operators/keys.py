@@ -4,12 +4,13 @@ Dense numbering
 ---------------
 A key 1..N in the ascending order of some columns is a global ``row_number``. Written as a window
 without a partition, Spark moves every row into one task. Instead, rows are range-partitioned on the
-ordering columns and sorted inside each partition, then stored with a reliable checkpoint. Once the
-data is materialized, a row's key is the number of rows in all earlier partitions plus its position
+ordering columns and sorted inside each partition, then stored as Parquet together with each row's partition
+and position. Once the data is stored, a row's key is the number of rows in all earlier partitions plus its position
 inside its own partition. Only one small row per partition (its count) reaches the driver.
 
 The range bounds are sampled, so the counts and the positions must both be read from the same
-stored data; the checkpoint guarantees that, and it survives lost executors.
+stored data. The files lie in the shared checkpoint folder, so they survive lost executors, and being stored by
+column, they let marts and reports read only the columns they use.
 
 Lookups
 -------
@@ -29,11 +30,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.session import checkpoint_root
+from salesmart.session import scratch_folder
 
 _PARTITION = "__partition"
 _POSITION = "__position"
-_OFFSET = "__offset"
 
 # Fixed per-row overhead used when sizing a table for broadcast: row header plus fixed-width fields.
 _ROW_OVERHEAD_BYTES = 16
@@ -74,19 +74,19 @@ def number_rows(df: DataFrame, order_by: list[str], key: str, start: int = 0) ->
     """Add ``key`` = start + 1 + the row's position in ascending order of ``order_by`` (NULLs first).
 
     Rows must be unique over ``order_by`` for the keys to be reproducible; ties get distinct,
-    arbitrary consecutive keys. The result is stored (checkpointed) and its size measured.
+    arbitrary consecutive keys. The result is stored and its size measured.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     ordering = order_columns(order_by)
-    stored = df.repartitionByRange(*ordering).sortWithinPartitions(*ordering).checkpoint(eager=True)
-
-    # Both expressions read the stored partitions in stored order, so positions are reproducible.
-    positioned = stored.select(
+    partition = F.spark_partition_id()
+    placed = df.repartitionByRange(*ordering).sortWithinPartitions(*ordering).select(
         "*",
-        F.spark_partition_id().alias(_PARTITION),
-        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias(_POSITION),
+        partition.alias(_PARTITION),
+        (F.monotonically_increasing_id() - F.shiftleft(partition.cast("long"), 33)).alias(_POSITION),
     )
+    path = scratch_folder(spark, key)
+    placed.write.parquet(path)
+    positioned = spark.read.schema(placed.schema).parquet(path)
     text_columns = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.StringType, T.BinaryType))]
     fixed_width = _ROW_OVERHEAD_BYTES + sum(_fixed_width(f.dataType) for f in df.schema.fields) + 8
     text_bytes = [F.coalesce(F.sum(F.octet_length(c)), F.lit(0)) for c in text_columns]
@@ -96,22 +96,17 @@ def number_rows(df: DataFrame, order_by: list[str], key: str, start: int = 0) ->
     )
     # One row per partition: bounded by the partition count, not by the data.
     counts = sorted((r[_PARTITION], r["rows"], r["text_bytes"]) for r in per_partition.collect())
-    offsets, running, text_total = [], start, 0
-    for partition, rows, text in counts:
-        offsets.append((partition, running))
+    before, running, text_total = {}, start, 0
+    for partition_id, rows, text in counts:
+        before[partition_id] = running
         running += rows
         text_total += text
     total_rows = running - start
 
-    offset_schema = T.StructType(
-        [T.StructField(_PARTITION, T.IntegerType(), False), T.StructField(_OFFSET, T.LongType(), False)]
-    )
-    offset_table = spark.createDataFrame(offsets, offset_schema)
-    numbered = (
-        positioned.join(F.broadcast(offset_table), _PARTITION, "inner")
-        .withColumn(key, (F.col(_OFFSET) + F.col(_POSITION) + F.lit(1)).cast("long"))
-        .drop(_PARTITION, _POSITION, _OFFSET)
-    )
+    # One number per partition, as a constant: readers that don't use the key then don't read its parts.
+    listed = ",".join(str(before.get(k, 0)) for k in range(max(before, default=0) + 1))
+    offset = F.get(F.split(F.lit(listed), ",").cast("array<bigint>"), F.col(_PARTITION))
+    numbered = positioned.select(*df.columns, (offset + F.col(_POSITION) + F.lit(1)).cast("long").alias(key))
     return Keyed(numbered, total_rows, total_rows * fixed_width + text_total)
 
 

@@ -23,6 +23,7 @@ from salesmart.operators.star import (
     build_fact,
     run_by_dependency,
 )
+from salesmart.sources.storage import last_change
 from salesmart.sources.tables import read_pet_sales, table_path
 
 
@@ -83,18 +84,13 @@ class Warehouse:
         return mart_ops.build_marts(self.star)
 
 
-_WAREHOUSES: dict[tuple[str, str, float], Warehouse] = {}
+_WAREHOUSES: dict[tuple[str, str, tuple[int, int]], Warehouse] = {}
 _GUARD = threading.Lock()
 
 
-def _signature(folder: str) -> float:
-    path = table_path(folder, "pet_sales")
-    return os.path.getmtime(path) if os.path.exists(path) else 0.0
-
-
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse of ``folder`` for this session, created on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder) if "://" not in folder else folder, _signature(folder))
+    """The warehouse of ``folder`` for this session, created on first use and anew when its records change."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder) if "://" not in folder else folder, last_change(spark, table_path(folder, "pet_sales")))
     with _GUARD:
         if key not in _WAREHOUSES:
             _WAREHOUSES[key] = Warehouse(spark, folder)

@@ -70,13 +70,17 @@ def write_star_job(spark: SparkSession, raw: DataFrame, target: str, mode: str =
     """Write the star of typed sale records in the given mode and count each table read back.
 
     ``errorifexists`` fails if any star table exists, ``overwrite`` replaces all eight, and
-    ``append`` adds only unseen members and the new facts to an existing star, keeping its keys.
+    ``append`` adds only unseen members and the new facts to an existing star, keeping its keys. Where no
+    star table exists yet, ``append`` writes a first star; where only some exist, it fails.
     """
     cleaned = clean_sales(raw)
-    if mode == "append" and all(storage.path_exists(spark, storage.table_location(target, t)) for t in STAR_WRITE_ORDER):
-        append_to_stored_star(spark, cleaned, target)
+    missing = [t for t in STAR_WRITE_ORDER if not storage.path_exists(spark, storage.table_location(target, t))]
+    if mode != "append" or len(missing) == len(STAR_WRITE_ORDER):
+        publish_star(spark, build_star(cleaned), target, "errorifexists" if mode == "append" else mode)
+    elif missing:
+        raise FileNotFoundError(f"the star under {target} lacks {', '.join(missing)}; nothing was appended")
     else:
-        publish_star(spark, build_star(cleaned), target, "overwrite" if mode == "append" else mode)
+        append_to_stored_star(spark, cleaned, target)
     return stored_row_counts(spark, target, STAR_WRITE_ORDER)
 
 

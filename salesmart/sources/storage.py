@@ -1,9 +1,10 @@
 """Storing the star and the marts as typed Parquet tables.
 
 Each table is a Parquet folder ``<target>/<table>``. Writes go to a staging folder first, made fresh
-for the run, and are published only when every table of the set has been written, so a failing
-load publishes nothing. The default mode refuses to touch existing tables; ``overwrite`` lets
-Spark's writer replace them; ``append`` adds rows to them.
+for the run, and their files are moved into place only when every table of the set has been written. If a move
+fails, those made before are undone, so the target keeps what it held. The default mode refuses to touch
+existing tables; ``append`` adds files to them; ``overwrite`` moves the old tables to a folder
+``_replaced-<id>`` under the target, which is never deleted here.
 
 Marts are stored range-partitioned and sorted by their grain, so Parquet min/max statistics let a
 reader skip files by key range. The fact table can be stored partitioned by sale year.
@@ -43,6 +44,20 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def _data_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the data files in a table's folder; Spark gives each a name of its own."""
+    fs, p = _filesystem(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(p)]
+    return [name for name in names if name[0] not in "._"]
+
+
+def last_change(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Newest modification time and total size of a table's files, on any file system; zeros if it is missing."""
+    fs, p = _filesystem(spark, path)
+    files = [(status.getModificationTime(), status.getLen()) for status in fs.listStatus(p)] if fs.exists(p) else []
+    return max((time for time, _ in files), default=0), sum(size for _, size in files)
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this module created in the same run."""
     fs, p = _filesystem(spark, path)
@@ -68,10 +83,9 @@ def write_table_set(
 ) -> dict[str, str]:
     """Write several tables as one unit, in ``order`` (parents first), and return their locations.
 
-    The tables are written concurrently to a fresh staging folder under ``target``. Only when all of
-    them are written are they published, in ``order``: moved into place (default mode), or handed to
-    Spark's writer with ``overwrite`` or ``append``. Any failure before publishing leaves the target
-    untouched.
+    The tables are written concurrently to a fresh staging folder under ``target``, each once. Only when
+    all of them are written are they published, in ``order``, by moving files. Any failure, before or while
+    publishing, leaves the target's tables as they were.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; use one of {WRITE_MODES}")
@@ -87,17 +101,38 @@ def write_table_set(
         # below follows ``order``, so a reader never sees a child table before its parent.
         with ThreadPoolExecutor(max_workers=max(1, min(len(order), 8))) as pool:
             list(pool.map(lambda t: tables[t].write.mode("errorifexists").parquet(table_location(staging, t)), order))
-        for table in order:
-            staged = table_location(staging, table)
-            if mode == "errorifexists":
-                _rename(spark, staged, locations[table])
-            else:
-                spark.read.parquet(staged).write.mode(mode).parquet(locations[table])
+        _publish(spark, staging, locations, target, mode)
     finally:
         _remove_own(spark, staging)
     return locations
 
 
+def _publish(spark: SparkSession, staging: str, locations: dict[str, str], target: str, mode: str) -> None:
+    """Move staged tables into place; undo all moves if one fails."""
+    replaced = table_location(target, f"_replaced-{uuid.uuid4().hex[:12]}")
+    moved: list[tuple[str, str]] = []
+
+    def move(source: str, destination: str) -> None:
+        _rename(spark, source, destination)
+        moved.append((source, destination))
+
+    try:
+        for table, location in locations.items():
+            staged = table_location(staging, table)
+            exists = path_exists(spark, location)
+            if exists and mode == "append":
+                for name in _data_files(spark, staged):
+                    move(f"{staged}/{name}", f"{location}/{name}")
+                continue
+            if exists:
+                move(location, table_location(replaced, table))
+            move(staged, location)
+    except BaseException:
+        for source, destination in reversed(moved):
+            _rename(spark, destination, source)
+        raise
+
+
 def write_star_tables(
     spark: SparkSession, star_tables: dict[str, DataFrame], target: str, mode: str = "errorifexists"
 ) -> dict[str, str]:
