@@ -56,7 +56,8 @@ def append_csv_batches(spark: SparkSession, star: Star, history: DataFrame, file
 _APPENDED: dict[int, Appended] = {}
 
 
-def _csv_appended(spark: SparkSession, folder: str) -> Appended:
+def appended_star(spark: SparkSession, folder: str) -> Appended:
+    """The star of the typed history extended with the raw deliveries, built once per session."""
     wh = warehouse(spark, folder)
     if id(wh) not in _APPENDED:
         _APPENDED[id(wh)] = append_csv_batches(spark, wh.star, wh.raw, read_csv_files(spark, folder))
@@ -68,7 +69,7 @@ def append_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
     The marts are rebuilt after the last append.
     """
-    result = _csv_appended(spark, folder)
+    result = appended_star(spark, folder)
     storage.write_mart_tables(spark, mart_frames(result.star), scratch_folder(spark, "marts-after-append"))
     rows = [(t, result.star.tables[t].rows, result.counts[t]) for t in STAR_WRITE_ORDER]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, appended_rows bigint")
@@ -76,7 +77,7 @@ def append_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_marts_after_append(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly mart over history and appended CSV records, after all six marts are rebuilt."""
-    result = _csv_appended(spark, folder)
+    result = appended_star(spark, folder)
     target = scratch_folder(spark, "marts-after-append")
     storage.write_mart_tables(spark, mart_frames(result.star), target)
     return storage.read_tables(spark, target, ["mart_date"])["mart_date"]
@@ -122,5 +123,10 @@ def resume_load_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     load_deliveries_resumably(spark, cleaned, root)
     store = StarStore(spark, root)
     counts = store.row_counts()
-    raw = counts.where(F.col("table_name") == "fact_sales").select(F.lit("raw").alias("table_name"), "row_count")
+    loaded = store.ledger().select(F.col("file_name").alias("source_file"), F.col("delivered_at").alias("ingested_at"))
+    raw = (
+        warehouse(spark, folder).raw.join(loaded, ["source_file", "ingested_at"], "left_semi")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit("raw").alias("table_name"), "row_count")
+    )
     return raw.unionByName(counts)

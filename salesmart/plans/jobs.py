@@ -174,8 +174,11 @@ def write_star(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Mart job: write the six marts and report row count and total revenue of each, read back."""
-    st = stored(spark, folder)
-    marts = st.mart_tables()
+    return mart_totals(stored(spark, folder).mart_tables())
+
+
+def mart_totals(marts: dict[str, DataFrame]) -> DataFrame:
+    """Row count and total revenue of each mart."""
     return reduce(
         DataFrame.unionByName,
         [

@@ -10,12 +10,18 @@ from salesmart.operators import marts as mart_ops
 from salesmart.operators.keys import lookup_key
 from salesmart.operators.star import DIMENSIONS
 from salesmart.plans.context import warehouse
+from salesmart.plans.jobs import stored
 
 
 def _mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return warehouse(spark, folder).marts[name]
 
 
+def _stored_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A mart as stored once per session, so that reports never go back to the facts."""
+    return stored(spark, folder).mart_tables()[name]
+
+
 def mart_products(spark: SparkSession, folder: str) -> DataFrame:
     return _mart(spark, folder, "mart_products")
 
@@ -42,84 +48,84 @@ def mart_quality_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview(spark: SparkSession, folder: str) -> DataFrame:
     """One repeatable row of the product mart: the product with the smallest key."""
-    products = mart_products(spark, folder)
+    products = _stored_mart(spark, folder, "mart_products")
     return products.where(F.col("product_id").isNotNull()).orderBy("product_id").limit(1)
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_products(mart_products(spark, folder))
+    return reports.top_products(_stored_mart(spark, folder, "mart_products"))
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_by_category(mart_products(spark, folder))
+    return reports.revenue_by_category(_stored_mart(spark, folder, "mart_products"))
 
 
 def product_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_ratings(mart_products(spark, folder))
+    return reports.product_ratings(_stored_mart(spark, folder, "mart_products"))
 
 
 def product_ratings_by_name(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_ratings_by_name(mart_products(spark, folder))
+    return reports.product_ratings_by_name(_stored_mart(spark, folder, "mart_products"))
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_customers(mart_clients(spark, folder))
+    return reports.top_customers(_stored_mart(spark, folder, "mart_clients"))
 
 
 def customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.customers_by_country(mart_clients(spark, folder))
+    return reports.customers_by_country(_stored_mart(spark, folder, "mart_clients"))
 
 
 def customer_avg_check(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.customer_avg_check(mart_clients(spark, folder))
+    return reports.customer_avg_check(_stored_mart(spark, folder, "mart_clients"))
 
 
 def sales_trends(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_trends(mart_date(spark, folder))
+    return reports.sales_trends(_stored_mart(spark, folder, "mart_date"))
 
 
 def revenue_period_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_period_comparison(mart_date(spark, folder))
+    return reports.revenue_period_comparison(_stored_mart(spark, folder, "mart_date"))
 
 
 def monthly_avg_order(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_avg_order(mart_date(spark, folder))
+    return reports.monthly_avg_order(_stored_mart(spark, folder, "mart_date"))
 
 
 def top_stores(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_stores(mart_stores(spark, folder))
+    return reports.top_stores(_stored_mart(spark, folder, "mart_stores"))
 
 
 def sales_by_store_location(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_by_store_location(mart_stores(spark, folder))
+    return reports.sales_by_store_location(_stored_mart(spark, folder, "mart_stores"))
 
 
 def store_avg_check(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.store_avg_check(mart_stores(spark, folder))
+    return reports.store_avg_check(_stored_mart(spark, folder, "mart_stores"))
 
 
 def top_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_suppliers(mart_suppliers(spark, folder))
+    return reports.top_suppliers(_stored_mart(spark, folder, "mart_suppliers"))
 
 
 def supplier_avg_price(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.supplier_avg_price(mart_suppliers(spark, folder))
+    return reports.supplier_avg_price(_stored_mart(spark, folder, "mart_suppliers"))
 
 
 def sales_by_supplier_country(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_by_supplier_country(mart_suppliers(spark, folder))
+    return reports.sales_by_supplier_country(_stored_mart(spark, folder, "mart_suppliers"))
 
 
 def rating_extremes(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rating_extremes(mart_quality_products(spark, folder))
+    return reports.rating_extremes(_stored_mart(spark, folder, "mart_quality_products"))
 
 
 def rating_sales_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rating_sales_correlation(mart_quality_products(spark, folder))
+    return reports.rating_sales_correlation(_stored_mart(spark, folder, "mart_quality_products"))
 
 
 def most_reviewed_products(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.most_reviewed_products(mart_quality_products(spark, folder))
+    return reports.most_reviewed_products(_stored_mart(spark, folder, "mart_quality_products"))
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Writing the star and marts: write modes, all-or-nothing publishing, sorted marts, year partitions."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from salesmart.functions.cleaning import clean_sales
 from salesmart.operators.marts import build_marts
 from salesmart.operators.star import build_star
-from salesmart.plans.jobs import KeyAuditError, publish_star, run_warehouse_job
+from salesmart.plans.jobs import KeyAuditError, publish_star, run_warehouse_job, write_star_job
 from salesmart.schemas import MART_GRAIN
 from salesmart.sources import storage
 from tests.records import sales_frame
@@ -88,8 +90,6 @@ def test_create_tables_registers_typed_tables_once(spark, workdir):
 
 
 def test_append_mode_adds_only_unseen_members_and_keeps_keys(spark, workdir):
-    from salesmart.plans.jobs import write_star_job
-
     first = sales_frame(spark, [{"store_name": "M"}, {"store_name": "Z"}])
     later = sales_frame(spark, [{"store_name": "A"}, {"store_name": "M"}])
     write_star_job(spark, first, workdir)
@@ -110,3 +110,50 @@ def test_publish_refuses_blind_append(spark, workdir):
     star = build_star(clean_sales(sales_frame(spark, _rows())))
     with pytest.raises(ValueError):
         publish_star(spark, star, workdir, mode="append")
+
+
+def test_append_to_incomplete_star_changes_nothing(spark, workdir):
+    raw = sales_frame(spark, _rows())
+    write_star_job(spark, raw, workdir, mode="append")  # no table yet: the first star
+    os.rename(f"{workdir}/dim_pet", f"{workdir}/_elsewhere")
+    with pytest.raises(FileNotFoundError, match="dim_pet"):
+        write_star_job(spark, raw, workdir, mode="append")
+    assert spark.read.parquet(f"{workdir}/fact_sales").count() == 3
+
+
+@pytest.mark.parametrize("mode", storage.WRITE_MODES)
+def test_failure_while_publishing_keeps_old_tables(spark, workdir, monkeypatch, mode):
+    tables = {name: spark.range(3) for name in ("a", "b")}
+    if mode != "errorifexists":
+        storage.write_table_set(spark, tables, workdir)
+    move, moves = storage._rename, []
+
+    def failing(session, source, target):
+        moves.append(target)
+        if len(moves) == (2 if mode == "errorifexists" else 3):
+            raise OSError("storage is gone")
+        move(session, source, target)
+
+    monkeypatch.setattr(storage, "_rename", failing)
+    with pytest.raises(OSError, match="gone"):
+        storage.write_table_set(spark, {name: spark.range(9) for name in tables}, workdir, mode)
+    for name in tables:
+        if mode == "errorifexists":
+            assert not storage.path_exists(spark, f"{workdir}/{name}")
+        else:
+            assert spark.read.parquet(f"{workdir}/{name}").count() == 3
+
+
+def test_marts_of_several_files_stay_sorted_when_replaced(spark, workdir):
+    mart = spark.range(4000).select(F.col("id").cast("int").alias("year"), (F.col("id") % 12).cast("int").alias("month"))
+    mart = mart.withColumns({"monthly_revenue": F.lit(1), "orders_count": F.lit(1), "avg_order_value": F.lit(1)})
+    kept = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for _ in range(2):
+            tables = {"mart_date": storage.sorted_by_grain(mart, ["year", "month"])}
+            storage.write_table_set(spark, tables, workdir, "overwrite")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", kept)
+    assert len(spark.read.parquet(f"{workdir}/mart_date").inputFiles()) >= 4
+    assert storage.stored_in_order(spark, f"{workdir}/mart_date", ["year", "month"])

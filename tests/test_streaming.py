@@ -10,7 +10,7 @@ from salesmart.operators.marts import mart_date
 from salesmart.operators.star import build_star
 from salesmart.sources.star_store import StarStore
 from salesmart.streaming.mart_stream import read_delivery_counts, start_delivery_counts_stream, start_mart_date_stream
-from salesmart.streaming.star_stream import start_star_stream
+from salesmart.streaming.star_stream import append_micro_batch, start_star_stream
 from tests.records import sales_frame
 
 
@@ -69,3 +69,19 @@ def test_delivery_count_stream(spark, workdir):
     rows = {r.source_file: (r.actual_rows, r.declared_rows, r.matches) for r in read_delivery_counts(spark, f"{workdir}/counts", log).collect()}
     assert rows == {"f1": (2, 2, True), "f2": (1, 5, False), "f3": (2, None, None)}
     assert spark.read.parquet(f"{workdir}/counts").select(F.max("epoch")).first()[0] >= 2
+
+
+def test_second_stream_into_one_store_loads_all_its_records(spark, workdir):
+    for name, frame in zip("ab", _deliveries(spark), strict=False):
+        frame.coalesce(1).write.parquet(f"{workdir}/{name}")
+        for _ in range(2):  # the second start finds nothing new
+            stream = spark.readStream.schema(frame.schema).parquet(f"{workdir}/{name}")
+            start_star_stream(stream, f"{workdir}/star", f"{workdir}/checkpoint-{name}").awaitTermination()
+    assert StarStore(spark, f"{workdir}/star").table("fact_sales").count() == 3
+
+
+def test_replayed_micro_batch_loads_once(spark, workdir):
+    store, batch = StarStore(spark, f"{workdir}/star"), _deliveries(spark)[0]
+    for epoch, stream in [(0, "one"), (0, "one"), (0, "other")]:
+        append_micro_batch(store, batch, epoch, stream)
+    assert store.table("fact_sales").count() == 4
