@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.functions.cleaning import clean_sales
 from salesmart.operators import marts as mart_ops
+from salesmart.operators.customers import resolve_customers
 from salesmart.operators.star import (
     DIMENSION_BUILD_ORDER,
     DIMENSIONS,
@@ -23,6 +24,7 @@ from salesmart.operators.star import (
     build_fact,
     run_by_dependency,
 )
+from salesmart.session import stored
 from salesmart.sources.storage import last_change
 from salesmart.sources.tables import read_pet_sales, table_path
 
@@ -79,6 +81,11 @@ class Warehouse:
     def star_pet_fanout(self) -> Star:
         return self._star_with_fact(null_safe=False, match_pet=False)
 
+    @cached_property
+    def persons(self) -> DataFrame:
+        """(customer_id, person_id) of every customer member."""
+        return stored(resolve_customers(self.dimension("dim_customer")), "persons")
+
     @cached_property
     def marts(self) -> dict[str, DataFrame]:
         return mart_ops.build_marts(self.star)

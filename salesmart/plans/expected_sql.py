@@ -503,3 +503,118 @@ DISCOUNT_BY_STORE_SQL = with_ctes(
         "GROUP BY 1, 2, 3"
     ),
 )
+
+_AMOUNT = "c.sale_quantity * c.sale_total_price"
+_NULL_SAFE_STAR_CTES = [CLEANED_CTE, *ALL_DIM_CTES, fact_cte(null_safe=True)]
+
+
+def _comparable(column: str) -> str:
+    return rf"lower(trim(regexp_replace({column}, '\s+', ' ', 'g'))) AS {column}"
+
+
+# Every member starts with its own id and hands each id it hears of to the members it is linked to.
+PERSON_CTES = [
+    "members AS (SELECT customer_id, "
+    + ", ".join(_comparable(c) for c in ["email", "first_name", "last_name", "country", "postal_code"])
+    + " FROM dim_customer)",
+    "links AS (SELECT a.customer_id AS a, b.customer_id AS b FROM members a JOIN members b ON a.email = b.email WHERE a.email <> '' "
+    "UNION SELECT a.customer_id, b.customer_id FROM members a JOIN members b ON a.first_name = b.first_name "
+    "AND a.last_name = b.last_name AND a.country = b.country AND a.postal_code = b.postal_code "
+    "WHERE a.first_name <> '' AND a.last_name <> '' AND a.country <> '' AND a.postal_code <> '')",
+    "heard AS (SELECT customer_id AS id, customer_id AS low FROM members UNION SELECT l.a, h.low FROM heard h JOIN links l ON h.id = l.b)",
+    "persons AS (SELECT id AS customer_id, min(low) AS person_id FROM heard GROUP BY id)",
+]
+
+
+def _with_persons(*ctes: str, body: str) -> str:
+    return with_ctes(*ctes, body=body).replace("WITH ", "WITH RECURSIVE ", 1)
+
+
+RESOLVE_CUSTOMERS_SQL = _with_persons(
+    CLEANED_CTE, DIM_CTES["dim_pet"], DIM_CTES["dim_customer"], *PERSON_CTES, body="SELECT customer_id, person_id FROM persons"
+)
+
+
+def _score(measure: str) -> str:
+    lower = f"count(*) FILTER (WHERE o.{measure} < p.{measure} OR o.{measure} IS NULL AND p.{measure} IS NOT NULL)"
+    return f"CAST(1 + (SELECT 5 * {lower} // count(*) FROM people o) AS INTEGER)"
+
+
+SEGMENT_CUSTOMERS_SQL = _with_persons(
+    *_NULL_SAFE_STAR_CTES,
+    *PERSON_CTES,
+    "people AS (SELECT person_id, max(date) AS last_sale, CAST(count(*) AS BIGINT) AS orders_count, "
+    "CAST(sum(quantity * price) AS DECIMAL(20,2)) AS total_spent FROM fact_sales JOIN persons USING (customer_id) GROUP BY person_id)",
+    body=(
+        f"SELECT p.*, {_score('last_sale')} AS recency_score, {_score('orders_count')} AS frequency_score, "
+        f"{_score('total_spent')} AS money_score FROM people p"
+    ),
+)
+CUSTOMER_RETENTION_SQL = _with_persons(
+    *_NULL_SAFE_STAR_CTES,
+    *PERSON_CTES,
+    "sales AS (SELECT person_id, CAST(date_trunc('month', date) AS DATE) AS month FROM fact_sales JOIN persons USING (customer_id) WHERE date IS NOT NULL)",
+    "cohorts AS (SELECT person_id, min(month) AS cohort_month FROM sales GROUP BY person_id)",
+    "sizes AS (SELECT cohort_month, CAST(count(*) AS BIGINT) AS cohort_size FROM cohorts GROUP BY cohort_month)",
+    body=(
+        "SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, cohort_size, "
+        "CAST(count(DISTINCT person_id) AS BIGINT) AS active_persons, count(DISTINCT person_id) / cohort_size AS retention "
+        "FROM sales JOIN cohorts USING (person_id) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, cohort_size"
+    ),
+)
+_LASTING = ", ".join(c for c in DIMENSIONS["dim_product"].natural_key() if c not in ("product_rating", "product_reviews"))
+PRODUCT_HISTORY_SQL = with_ctes(
+    *_NULL_SAFE_STAR_CTES,
+    f"products AS (SELECT *, min(product_id) OVER (PARTITION BY {_LASTING}) AS product FROM dim_product)",
+    "states AS (SELECT product, date, product_id FROM fact_sales JOIN products USING (product_id) "
+    "WHERE date IS NOT NULL AND product_rating IS NOT NULL AND product_reviews IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY product, date ORDER BY product_reviews DESC, product_rating DESC) = 1)",
+    "changes AS (SELECT * FROM states QUALIFY lag(product_id) OVER (PARTITION BY product ORDER BY date) IS DISTINCT FROM product_id)",
+    body=(
+        "SELECT product_id, first_value(product_id) OVER w AS first_product_id, CAST(row_number() OVER w AS INTEGER) AS version, "
+        "date AS valid_from, CAST(lead(date) OVER w - INTERVAL 1 DAY AS DATE) AS valid_to FROM changes WINDOW w AS (PARTITION BY product ORDER BY date)"
+    ),
+)
+CATEGORY_SEASONALITY_SQL = with_ctes(
+    CLEANED_CTE,
+    "full_years AS (SELECT year(sale_date) AS y FROM cleaned WHERE sale_date IS NOT NULL GROUP BY y HAVING count(DISTINCT month(sale_date)) = 12)",
+    "sold AS (SELECT * FROM cleaned WHERE year(sale_date) IN (SELECT y FROM full_years))",
+    "seasons AS (SELECT k.product_category, CAST(m.month AS INTEGER) AS month, "
+    f"CAST(coalesce(sum({_AMOUNT}), 0) AS DECIMAL(20,2)) AS revenue "
+    "FROM (SELECT DISTINCT product_category FROM sold) k CROSS JOIN range(1, 13) m(month) "
+    "LEFT JOIN sold c ON c.product_category = k.product_category AND month(c.sale_date) = m.month GROUP BY 1, 2)",
+    body=(
+        "SELECT *, CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY product_category) AS DOUBLE) / 12, 0) AS seasonal_index FROM seasons"
+    ),
+)
+REVENUE_WITHOUT_COPIES_SQL = with_ctes(
+    CLEANED_CTE,
+    f"c AS (SELECT year(sale_date) AS y, month(sale_date) AS m, {_AMOUNT} AS amount, "
+    "ingested_at = min(ingested_at) OVER (PARTITION BY source_file) "
+    "AND row_number() OVER (PARTITION BY source_file, id ORDER BY ingested_at) = 1 AS kept FROM cleaned c)",
+    body=(
+        "SELECT CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month, CAST(sum(amount) FILTER (WHERE kept) AS DECIMAL(20,2)) AS monthly_revenue, "
+        "count(*) FILTER (WHERE kept) AS orders_count, count(*) FILTER (WHERE NOT kept) AS extra_rows, "
+        "CAST(sum(amount) FILTER (WHERE NOT kept) AS DECIMAL(20,2)) AS extra_revenue FROM c GROUP BY y, m"
+    ),
+)
+_LOST_KEYS = [(key, None, f"f.{key} IS NULL") for key in ["customer_id", "seller_id", "product_id", "store_id", "supplier_id"]] + [
+    ("customer_id", "customer_age", "f.customer_age IS NULL"),
+    *(
+        ("product_id", column, f"f.{column} IS NULL")
+        for column in ["product_weight", "product_rating", "product_reviews", "product_release_date", "product_expiry_date"]
+    ),
+]
+UNRESOLVED_SALES_SQL = with_ctes(
+    CLEANED_CTE,
+    *ALL_DIM_CTES,
+    "f AS (SELECT c.*, cu.customer_id, se.seller_id, pr.product_id, st.store_id, su.supplier_id "
+    f"FROM cleaned c {_resolution_joins(null_safe=False, match_pet=True)})",
+    body=" UNION ALL ".join(
+        f"SELECT '{key}' AS key_column, {f"'{column}'" if column else 'CAST(NULL AS VARCHAR)'} AS missing_column, "
+        f"count(*) FILTER (WHERE {lost}) AS facts, "
+        f"CAST(sum(sale_quantity * sale_total_price) FILTER (WHERE {lost}) AS DECIMAL(20,2)) AS revenue, "
+        f"count(*) FILTER (WHERE {lost}) / count(*) AS share FROM f"
+        for key, column, lost in _LOST_KEYS
+    ),
+)
