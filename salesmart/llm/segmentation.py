@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import heapq
 import re
+from bisect import insort
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -52,10 +53,11 @@ class Segmenter:
         self.spelled = [text.replace(SPACE, " ").encode() for text in self.texts]
         for value, k in self.bytes.items():
             self.spelled[k] = bytes([value])
-        self.longest = max(map(len, self.pieces))
+        #: Every beginning of a piece: the piece if it is one itself, else None.
+        self.beginnings = dict.fromkeys(text[:end] for text in self.pieces for end in range(1, len(text))) | self.pieces
         self.worst = min(score for score, _, _ in self.pieces.values()) - UNKNOWN_PENALTY
         self.crosses_words = any(SPACE in text.lstrip(SPACE) for text in self.pieces)
-        self.words = Memory(self.search, 300_000)
+        self.words = Memory(self.word, 300_000)
 
     def fallback(self, character: str) -> tuple[float, bytes, int]:
         """Bytes of a character that is no piece, or the unknown piece in a vocabulary without bytes."""
@@ -64,27 +66,29 @@ class Segmenter:
 
     def search(self, text: str) -> list[Way]:
         """The ``n`` best ways for a word or text, best first."""
-        size, find = len(text), self.pieces.get
+        size, find = len(text), self.beginnings.get
         best = [0.0] + [-np.inf] * size
         into: list[list[tuple]] = [[] for _ in best]
         for start in range(size):
             so_far = best[start]
-            for end in range(start + 1, min(size, start + self.longest) + 1):
-                piece = find(text[start:end])
-                if piece is None:
-                    if end > start + 1:
-                        continue
+            for end in range(start + 1, size + 1):
+                piece = known = find(text[start:end], False)
+                if not piece and end == start + 1:
                     piece = self.fallback(text[start])
-                total = so_far + piece[0]
-                into[end].append((start, total, piece))
-                if total > best[end]:
-                    best[end] = total
-        # Open ways by their best possible score; of equal ones the furthest goes first, so that ties end soon.
-        count, push, pop = 0, heapq.heappush, heapq.heappop
-        heap = [(-best[-1], size, count, 0.0, None)]
-        found = []
-        while heap and len(found) < self.n:
-            _, place, _, done, after = pop(heap)
+                if piece:
+                    total = so_far + piece[0]
+                    into[end].append((start, total, piece))
+                    if total > best[end]:
+                        best[end] = total
+                if known is False:
+                    break
+        # Open ways by their best possible score; of equal ones the furthest goes first, so that ties end soon. Each
+        # stands for a whole way of exactly that score, so no more need stay open than are still to be found.
+        count = 0
+        opened = [(-best[-1], size, count, 0.0, None)]
+        found: list[Way] = []
+        while opened and len(found) < self.n:
+            _, place, _, done, after = opened.pop(0)
             if place == 0:
                 ids, pieces = [], 0
                 while after:
@@ -93,21 +97,33 @@ class Segmenter:
                     pieces += number
                 found.append(Way(done, b"".join(ids), pieces))
                 continue
+            room = self.n - len(found)
             for start, total, piece in into[place]:
+                cost = -(total + done)
+                if len(opened) == room:
+                    if cost >= opened[-1][0]:
+                        continue
+                    opened.pop()
                 count += 1
-                push(heap, (-(total + done), start, count, piece[0] + done, (piece, after)))
+                insort(opened, (cost, start, count, piece[0] + done, (piece, after)))
         return found
 
-    def combine(self, parts: list[list[Way]]) -> list[Way]:
-        """The ``n`` best ways for words in a row.
+    def word(self, text: str) -> tuple[float, bytes, int, float, list[Way]]:
+        """The best way for a word, what its second choice costs, and all its ways."""
+        ways = self.search(text)
+        return *ways[0], ways[0].score - ways[1].score if len(ways) > 1 else np.inf, ways
+
+    def combine(self, words: list[tuple]) -> list[Way]:
+        """The ``n`` best ways for words in a row, each as ``word`` describes it.
 
         A way among the n best departs from the best only in the n - 1 words whose second choice costs least.
         """
-        ids = [ways[0].ids for ways in parts]
-        score, pieces = sum(ways[0].score for ways in parts), sum(ways[0].pieces for ways in parts)
-        costs = [(ways[0].score - ways[1].score, k) for k, ways in enumerate(parts) if len(ways) > 1]
+        if not words:
+            return [Way(0.0, b"", 0)]
+        scores, ids, numbers, costs, parts = zip(*words, strict=True)
+        score, pieces = sum(scores), sum(numbers)
         changes: list[tuple[float, tuple]] = [(0.0, ())]
-        for _, k in sorted(sorted(costs)[: self.n - 1], key=lambda x: x[1]):
+        for k in sorted(heapq.nsmallest(self.n - 1, range(len(costs)), key=costs.__getitem__)):
             first = parts[k][0].score
             more = [(cost + first - way.score, (*made, (k, m)) if m else made) for cost, made in changes for m, way in enumerate(parts[k])]
             changes = sorted(more)[: self.n]
@@ -115,7 +131,7 @@ class Segmenter:
         for cost, made in changes:
             own, number = ids, pieces
             if made:
-                own = ids.copy()
+                own = list(ids)
                 for k, m in made:
                     own[k] = parts[k][m].ids
                     number += parts[k][m].pieces - parts[k][0].pieces
