@@ -39,6 +39,13 @@ _INSULT_SETS = [frozenset(words.split()) for words in INSULTS.values()]
 _PATTERNS = [re.compile(pattern) for pattern in PATTERNS.values()]
 N_FIXED = len(_INSULT_SETS) + len(_PATTERNS)
 
+#: A learned word occurs in at least this many toxic documents,
+LEAST_DOCUMENTS = 4
+#: in a share of them over this many times as large as in clean ones,
+LEAST_RATIO = 100
+#: and its log-likelihood ratio against equal shares is at least this (chance gives it to one word in 16,000).
+LEAST_EVIDENCE = 16.0
+
 
 class Voters:
     """The fixed voters and one for each learned word."""
@@ -114,6 +121,42 @@ class ToxicityModel:
         return self.weights[votes].sum() + some * bool(votes) + number * np.log1p(len(votes)) + constant
 
 
+def evidence(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
+    """Log-likelihood ratio of a word in ``toxic`` of ``n_toxic`` and ``clean`` of ``n_clean`` documents against equal shares."""
+    share = (toxic + clean) / F.lit(float(max(1, n_toxic + n_clean)))
+    part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+    with_word = part(toxic, share * n_toxic) + part(clean, share * n_clean)
+    return 2 * (with_word + part(n_toxic - toxic, (1 - share) * n_toxic) + part(n_clean - clean, (1 - share) * n_clean))
+
+
+def telling_words(texts: DataFrame, n_toxic: int, n_clean: int, per_document: int) -> list[str]:
+    """Words that tell toxic texts from clean ones, the strongest evidence first.
+
+    A word stays if it is among the ``per_document`` strongest of some toxic text. So a rare language keeps its
+    words however many a common one has, and words that only accompany stronger ones go.
+    """
+    words_of = F.array_distinct(F.split(F.lower("text"), r"(?U)\W+"))
+    strength = evidence(F.col("n"), F.col("clean"), n_toxic, n_clean)
+    telling = (
+        texts.select("toxic", F.explode(words_of).alias("word"))
+        .where("word <> ''")
+        .groupBy("word")
+        .agg(F.sum("toxic").alias("n"), F.sum(1 - F.col("toxic")).alias("clean"))
+        .where((F.col("n") >= LEAST_DOCUMENTS) & (F.col("n") * n_clean > LEAST_RATIO * n_toxic * F.col("clean")))
+        .select("word", strength.alias("strength"))
+        .where(F.col("strength") >= LEAST_EVIDENCE)
+    )
+    place = {row.word: k for k, row in enumerate(telling.orderBy(F.desc("strength"), "word").collect())}
+
+    def strongest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = {word for text in rows["text"] for word in sorted(set(WORD.findall(text.lower())) & place.keys(), key=place.get)[:per_document]}
+            yield pd.DataFrame({"word": list(found)}, dtype=object)
+
+    kept = texts.where("toxic = 1").select("text").mapInPandas(strongest, "word string").distinct().collect()
+    return sorted((row.word for row in kept), key=place.get)
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -121,53 +164,45 @@ def fit_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     most_rows: int = 4000,
-    most_words: int = 400,
+    words_per_document: int = 3,
 ) -> ToxicityModel:
-    """Fit on labelled documents, about ``most_rows`` toxic and as many clean ones at most, chosen at random.
+    """Fit on labelled documents.
 
-    ``labels`` has the id and a 0/1 label; rows with a NULL id or label are skipped. The labels choose telling
-    words and give the share of toxic documents; the classifier learns from the label model's posteriors.
+    ``labels`` has the id and a 0/1 label; rows with a NULL id or label are skipped. All labelled documents choose
+    telling words and give the share of toxic documents; the classifier learns from the label model's posteriors of
+    about ``most_rows`` toxic and as many clean ones at most, chosen at random.
     Without labelled documents the fixed voters decide alone.
     """
     toxic = F.col(label_col).cast("int")
     known = labels.where(toxic.isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias("label_id"), toxic.alias("toxic"))
     shares = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
-    sample = bounded_sample(known.where("toxic = 1"), "label_id", most_rows).union(
-        bounded_sample(known.where("toxic = 0"), "label_id", most_rows)
-    )
     texts = stored(
         docs.select(F.col(id_col).alias("label_id"), F.col(text_col).cast("string").alias("text"))
-        .join(F.broadcast(sample), "label_id")  # bounded by most_rows
+        .join(known, "label_id")
         .select("toxic", F.coalesce("text", F.lit("")).alias("text"))
         .dropDuplicates(),  # copies say nothing more about a word
-        "toxicity-sample",
+        "toxicity-texts",
     )
     sizes = {row.toxic: row["count"] for row in texts.groupBy("toxic").count().collect()}
-    n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
-
-    words_of = F.array_distinct(F.split(F.lower("text"), r"(?U)\W+"))
-    in_toxic, in_clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
-    # Telling: in a share of the toxic documents 100 times as large as in clean ones, and not just in a few.
-    telling = (
-        texts.select("toxic", F.explode(words_of).alias("word"))
-        .where("word <> ''")
-        .groupBy("word")
-        .agg(in_toxic.alias("n"), in_clean.alias("clean"))
-        .where((F.col("n") >= max(3, n_toxic // 60)) & (F.col("n") * n_clean > 100 * n_toxic * (F.col("clean") + 0.5)))
+    words = telling_words(texts, sizes.get(1, 0), sizes.get(0, 0), words_per_document)
+    sample = bounded_sample(texts.where("toxic = 1"), "text", most_rows).union(
+        bounded_sample(texts.where("toxic = 0"), "text", most_rows)
     )
-    words = [row.word for row in telling.orderBy(F.desc("n"), "word").limit(most_words).collect()]
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         voters = Voters(words)
         for rows in batches:
             yield pd.DataFrame({"toxic": rows["toxic"], "votes": [voters.votes(text) for text in rows["text"]]})
 
-    found = texts.mapInPandas(vote, "toxic int, votes array<int>").toPandas()  # bounded by most_rows
-    votes = np.zeros((len(found) + N_FIXED + 1, N_FIXED + len(words)))
+    found = sample.mapInPandas(vote, "toxic int, votes array<int>").toPandas()  # bounded by most_rows
+    n_toxic = int(found["toxic"].sum())
+    n_clean = len(found) - n_toxic
+    n_voters = N_FIXED + len(words)
+    votes = np.zeros((len(found) + n_voters + 1, n_voters))
     for row, fired in zip(votes, found["votes"], strict=False):
         row[np.asarray(fired, int)] = 1
-    # Fixed voters may fire nowhere in the sample; one made-up document each, and an empty one, keep them in use.
-    votes[len(found) : len(found) + N_FIXED, :N_FIXED] = np.eye(N_FIXED)
+    # Voters may fire nowhere in the sample; one made-up document each, and an empty one, keep them in use.
+    votes[len(found) : -1] = np.eye(n_voters)
     prior = (n_toxic + 1) / (n_toxic + n_clean + 2)
     posterior = posterior_labels(votes, prior)
     number = votes.sum(1, keepdims=True)

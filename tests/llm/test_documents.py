@@ -159,6 +159,16 @@ def test_toxicity_separates_held_out_documents(spark, prose):
     assert unlabelled.odds(odds.votes("you stupid idiot")) > unlabelled.odds(odds.votes("a fine day"))
 
 
+def test_toxicity_learns_the_words_of_a_rare_language(spark):
+    chance = random.Random(8)
+    insults = ["zorblax"] * 600 + ["qimtuval"] * 12 + [""] * 1800  # invented insults of a common and a rare language
+    docs = table(spark, [" ".join([*chance.choices(WORDS, k=12), word]) for word in insults])
+    labels = spark.createDataFrame([(k, int(k < 612)) for k in range(len(insults)) if not 608 <= k < 612], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    scores = [row[0] for row in docs.orderBy("doc_id").select(toxicity.toxicity_score(model, F.col("text"))).collect()]
+    assert min(scores[:612]) > 0.5 and max(scores[612:]) < 0.3
+
+
 def test_quality_separates_held_out_documents(spark, prose):
     texts = [*(" | ".join(text.upper().split()) for text in prose[:100]), *prose[100:], *ODD]
     labels = spark.createDataFrame([(k, int(k >= 100)) for k in range(0, 300, 2)] + [(None, 1), (5, None)], "doc_id long, quality int")
