@@ -2,6 +2,7 @@
 
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -195,6 +196,25 @@ def test_licenses_ignore_case_punctuation_and_owners(spark):
     assert all(found[k].license is None and found[k].notices == [] for k in range(3, len(texts)))
 
 
+def test_full_license_texts_are_found_in_their_usual_forms(spark):
+    full = {name: text for name, text in reversed(licenses.full_texts())}  # the first form of each
+    mit, bsd = full["MIT"].split("\n", 1)[1], full["BSD-3-Clause"]
+    expected = [(" ".join(text.split()) if name.startswith(("MPL", "ISC")) else text, name) for name, text in full.items()]
+    expected += [
+        (mit, "MIT"),
+        (f"The MIT License (MIT)\n\nCopyright (c) 2020 Someone\n{mit}", "MIT"),
+        ("Copyright (c) 2020 Someone. " + " ".join(mit.split()), "MIT"),
+        ("\n\n".join(textwrap.fill(part, 60) for part in full["Apache-2.0"].split("\n\n")), "Apache-2.0"),
+        (bsd.replace("the University", "Example Inc.").replace("THE REGENTS", "THE COPYRIGHT HOLDERS"), "BSD-3-Clause"),
+        (mit.replace("free of charge", "for a fee"), None),
+    ]
+    header = 'Copyright 2020 Someone\n\nLicensed under the Apache License, Version 2.0 (the "License");\nyou may not use it otherwise.'
+    found = {row.id: row for row in licenses.scan_licenses(table(spark, [*(text for text, _ in expected), header])).collect()}
+    assert [found[k].license for k in range(len(expected))] == [name for _, name in expected]
+    assert {"Apache-2.0", "BSD-2-Clause", "GPL-2.0-only", "GPL-3.0-only", "MPL-2.0", "CC-BY-SA-4.0"} <= full.keys()
+    assert found[len(expected)].notices == ["Apache-2.0"]
+
+
 def all_segmentations(segmenter, text):
     """Score of every way to segment a normalised text."""
     if not text:
