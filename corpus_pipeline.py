@@ -15,15 +15,22 @@ from salesmart.llm.common import held_out, stored
 from salesmart.llm.queries import END_ID, GOOD_FROM, TOXIC_FROM, table, vocabulary
 
 
+def labelled(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+    """What models learn from, whatever documents a stage is given: the folder's documents, and labels not held out."""
+    return table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels").where(~held_out("doc_id"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays under the threshold. NULL texts count as empty and stay."""
-    model = toxicity.fit_toxicity(docs, table(spark, sf_dir, "labels").where(~held_out("doc_id")))
+    model = toxicity.fit_toxicity(*labelled(spark, sf_dir))
     return docs.where(toxicity.toxicity_score(model, F.col("text")) < TOXIC_FROM)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose quality score reaches the threshold."""
-    model = quality.fit_quality(docs, table(spark, sf_dir, "labels").where(~held_out("doc_id")))
+    """Documents whose quality score reaches the threshold; all of them if the folder has no labelled document."""
+    model = quality.fit_quality(*labelled(spark, sf_dir))
+    if not model.fitted:
+        return docs
     return docs.where(quality.quality_score(model, F.col("text")) >= GOOD_FROM)
 
 

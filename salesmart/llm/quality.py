@@ -63,6 +63,11 @@ class QualityModel:
     steps: np.ndarray
     levels: np.ndarray
 
+    @property
+    def fitted(self) -> bool:
+        """False if there was no labelled document to learn from."""
+        return len(self.steps) > 1
+
     def features(self, rows: np.ndarray) -> np.ndarray:
         scaled = np.clip((rows - self.center) / self.scale, -6, 6)
         waves = np.cos(scaled @ self.waves + self.phases) * np.sqrt(2 / len(self.phases))
