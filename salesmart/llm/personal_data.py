@@ -1,7 +1,8 @@
 """Personal data in documents: e-mail and IP addresses, card and phone numbers.
 
 Patterns with checks find well-formed data. A character tagger trained on such spans adds data that the
-patterns miss: a number glued to other digits or a phone number without its country prefix, for instance.
+patterns miss: a number glued to other digits, a phone number without its country prefix or an e-mail address
+with letters beyond ASCII, for instance.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from salesmart.llm.tagger import Tagger, character_classes
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+#: Domains with letters of any language.
+ANY_DOMAIN = re.compile(r"[\w-]+(?:\.[\w-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -74,6 +77,19 @@ def email_spans(text: str) -> list[Span]:
     return found
 
 
+def address_around(text: str, first: int, end: int) -> tuple[int, int] | None:
+    """The whole address, with letters of any language, whose only ``@`` lies between two places."""
+    at = text.find("@", first, end)
+    start = at
+    while start > 0 and (text[start - 1].isalnum() or text[start - 1] in LOCAL_PART):
+        start -= 1
+    domain = ANY_DOMAIN.match(text, at + 1) if start < at else None
+    if not domain or "@" in (text[start - 1 : start], text[domain.end() : domain.end() + 1]):
+        return None
+    last = domain[0].rpartition(".")[2]
+    return (start, domain.end()) if len(last) > 1 and last[0].isalpha() else None
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Well-formed personal data of a whole text, ordered by start, then kind."""
     if not ANCHOR.search(text):
@@ -100,8 +116,8 @@ def train_tagger(
 ) -> Tagger | None:
     """Train on windows around pattern spans and other digits in about ``most_docs`` documents at most.
 
-    Some phone numbers lose their country prefix in training, so that the tagger learns that form
-    too. Returns None if no document holds a digit or ``@``.
+    Some phone numbers lose their country prefix in training and some e-mail addresses get letters beyond ASCII,
+    so that the tagger learns those forms too. Returns None if no document holds a digit or ``@``.
     """
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -119,6 +135,13 @@ def train_tagger(
                         cut = prefix.end() - place
                         part = (text[start:place] + text[prefix.end() :  start + WINDOW + cut])
                         own = [(a - cut * (a > place), kind, b - cut * (b > place)) for a, kind, b in spans]
+                    elif random.random() < 0.5:
+                        letters = list(part)
+                        for first, kind, end in spans:
+                            if kind == 0 and start <= first and end <= start + WINDOW:
+                                for k in random.integers(first - start, end - start, 2):
+                                    letters[k] = "ü" if letters[k].isalpha() else letters[k]
+                        part = "".join(letters)
                     classes = np.zeros(WINDOW, np.int8)
                     classes[: len(part)] = character_classes(part)
                     found.append((classes.tobytes(), _tags(WINDOW, own, start).tobytes()))
@@ -174,7 +197,8 @@ def _read_spans(tags: np.ndarray) -> list[Span]:
 def find_spans(tagger: Tagger | None, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
     """For each whole text the pattern spans, and the spans that the tagger adds.
 
-    An added span is trimmed to the characters of its kind, passes the same checks, and touches no other span.
+    An added number is trimmed to the characters of its kind and passes the same checks; an added e-mail address is
+    the whole one around its ``@``. Neither touches another span.
     """
     shapes = (None, IP, CARD, re.compile(r"[+(]?[0-9][ ().0-9-]+[0-9]"))
     checks = (None, is_ip, is_card, is_phone)
@@ -184,10 +208,14 @@ def find_spans(tagger: Tagger | None, texts: list[str]) -> list[tuple[list[Span]
         taken = [(first, end) for first, _, end in base]
         more = []
         for first, kind, end in guesses:
-            match = shapes[kind].search(text, first, end) if kind else None
-            if match and checks[kind](match[0]) and all(match.end() <= a or b <= match.start() for a, b in taken):
-                more.append((match.start(), kind, match.end()))
-                taken.append(match.span())
+            if kind:
+                match = shapes[kind].search(text, first, end)
+                span = match.span() if match and checks[kind](match[0]) else None
+            else:
+                span = address_around(text, first, end)
+            if span and all(span[1] <= a or b <= span[0] for a, b in taken):
+                more.append((span[0], kind, span[1]))
+                taken.append(span)
         found.append((base, more))
     return found
 

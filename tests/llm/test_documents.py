@@ -147,6 +147,17 @@ def test_tagger_learns_spans_and_masks_them(spark, prose):
     assert personal_data.train_tagger(docs.limit(0)) is None
 
 
+def test_tagger_adds_addresses_beyond_ascii(spark, prose):
+    chance = random.Random(6)
+    names = [f"{chance.choice(WORDS)}.{chance.choice(WORDS)}@{chance.choice(WORDS)}.{chance.choice(['com', 'org', 'de'])}" for _ in prose]
+    tagger = personal_data.train_tagger(table(spark, [f"{text[:40]} {name} {text[40:]}" for text, name in zip(prose, names, strict=True)]))
+    addresses = ["anna@müller.de", "jon.oak@bücher.example.org", "kim@åland.com", "eva.birch@köln.de"]  # made up for the test
+    texts = [f"{text[:40]} {address} {text[40:]}" for text, address in zip(prose, addresses, strict=False)]
+    assert [personal_data.pattern_spans(text) for text in texts] == [[]] * len(texts)
+    assert [more for _, more in personal_data.find_spans(tagger, texts)] == [[(41, 0, 41 + len(address))] for address in addresses]
+    assert personal_data.address_around("a@@b.de", 0, 7) is None
+
+
 def test_toxicity_separates_held_out_documents(spark, prose):
     toxic = [f"{text[:50]} zorblax vexnut {text[50:]}" for text in prose[:100]]  # invented insults
     texts = [*toxic, *prose[100:], *ODD]
