@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.llm import (
     embedding_links,
     licenses,
+    mixing,
     nearest,
     packing,
     personal_data,
@@ -132,3 +133,10 @@ def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         ways = segmentation.best_segmentations(table(spark, folder, "documents"), file.read(), n=3)
     return ways.select(F.col("id").alias("doc_id"), "rank", "score", "n_pieces", F.crc32("token_ids").alias("ids_crc32"), "restored")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents mixed by source in the proportions 5, 2 and 1: words taken of each, and where it first appears."""
+    copies = mixing.mix_sources(table(spark, folder, "documents"), weights=[5, 2, 1], most_passes=3)
+    documents = copies.groupBy("row", F.col("id").alias("doc_id"), "size", "source_size", "target")
+    return documents.agg(F.sum("words").alias("taken"), F.min("place").alias("first_place")).drop("row")
