@@ -15,14 +15,14 @@ column, they let marts and reports read only the columns they use.
 Lookups
 -------
 A lookup resolves a dimension key by comparing every natural-key column, or, once the members are
-proven free of hash collisions, a 64-bit hash of them. A dimension is broadcast only when its
-measured size (known exactly from the numbering step) is under the session's broadcast threshold;
-larger ones use a shuffle join, whose skewed partitions adaptive execution splits.
+proven free of hash collisions, a 64-bit hash of them. Facts and appended members compare 128-bit digests
+instead, which stay free of collisions at any number of members and are stored with them. A dimension is
+broadcast only when its measured size (known exactly from the numbering step) is under the session's broadcast
+threshold; larger ones use a shuffle join, whose skewed partitions adaptive execution splits.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -51,6 +51,8 @@ class Keyed:
     size_bytes: int
     # Whether the natural-key hash of the members is collision-free, per lookup kind, once checked.
     hash_unique: dict = field(default_factory=dict)
+    # The members' keys with the digests of their natural keys, where these are stored.
+    digests: DataFrame | None = None
 
     @property
     def measured(self) -> bool:
@@ -150,23 +152,10 @@ def _hash_is_unique(dim: DataFrame, columns: list[str], null_safe: bool) -> bool
     return stats["n"] == stats["d"]
 
 
-def check_hashes(checks: list[tuple[DataFrame, list[str], bool, Keyed]]) -> None:
-    """Prove hash uniqueness for several lookups at once, as concurrent jobs.
-
-    Each item is (dimension, natural-key columns, null_safe, its Keyed); results are cached on the
-    Keyed so that later lookups with ``hashed=True`` use them without another job.
-    """
-    pending = [
-        (dim, cols, safe, size)
-        for dim, cols, safe, size in checks
-        if size.measured and (safe, tuple(cols)) not in size.hash_unique
-    ]
-    if not pending:
-        return
-    with ThreadPoolExecutor(max_workers=len(pending)) as pool:
-        results = list(pool.map(lambda item: _hash_is_unique(item[0], item[1], item[2]), pending))
-    for (dim, cols, safe, size), unique in zip(pending, results):
-        size.hash_unique[(safe, tuple(cols))] = unique
+def digest_pair(columns: list[Column]) -> list[Column]:
+    """Two independent 64-bit hashes of some values, together a 128-bit digest. NULL differs from every value."""
+    values = [*columns, *[c.isNull() for c in columns]]
+    return [F.xxhash64(*values), F.xxhash64(F.lit(1), *values)]
 
 
 def lookup_key(
@@ -237,4 +226,4 @@ def assign_keys(df: DataFrame, columns: list[str], key: str) -> DataFrame:
     depend on input order or partitioning. Distinct tuples are numbered once and joined back.
     """
     members = number_rows(df.select(*columns).distinct(), columns, key)
-    return lookup_key(df, members.df, [(c, c) for c in columns], key, null_safe=True, dim_size=members)
+    return lookup_key(df, members.df, [(c, c) for c in columns], key, null_safe=True, dim_size=members, hashed=True)

@@ -3,8 +3,8 @@
 A dimension member is a distinct combination of **all** its attributes: any changed attribute makes
 a new member, and there are no validity dates. Members are found by ``distinct`` over the cleaned
 records (partial aggregation collapses hot members map-side), numbered densely in natural-key
-order, and stored. The fact table has one row per sale record and resolves every dimension key by
-comparing all natural-key columns.
+order, and stored. The fact table has one row per sale record. It finds every dimension key by a 128-bit digest of
+all natural-key columns, so that names and descriptions leave a record before its first join.
 
 Customers carry their pet and products their category, so those two parents are built first and
 their keys become part of the child's natural key.
@@ -13,12 +13,14 @@ their keys become part of the child's natural key.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.keys import Keyed, check_hashes, lookup_key, number_rows
+from salesmart.operators.keys import Keyed, digest_pair, number_rows, sized
 from salesmart.schemas import STAR_TABLE_TYPES
 
 
@@ -45,6 +47,26 @@ class Dimension:
         """The dimension's columns as expressions over a cleaned record, named ``prefix + column``."""
         return [F.expr(source).alias(prefix + name) for name, source in self.attributes.items()]
 
+    def own_digest(self, sources: dict[str, str]) -> list[Column]:
+        """Digest of the attributes, taken from the given expressions in their declared types."""
+        types = dict(STAR_TABLE_TYPES[self.table])
+        return digest_pair([F.expr(source).cast(types[name]) for name, source in sources.items()])
+
+    def record_digest(self, null_safe: bool = True, with_parent: bool = True) -> list[Column]:
+        """Digest of the member that a cleaned record names, its parent's attributes included.
+
+        Unless ``null_safe``, it is NULL if any of these values is, so that the record finds no member.
+        """
+        first, second = self.own_digest(self.attributes)
+        compared = self.attribute_exprs()
+        if self.parent and with_parent:
+            parent = DIMENSIONS[self.parent]
+            first, second = digest_pair([first, second, *parent.record_digest()])
+            compared += parent.attribute_exprs()
+        if not null_safe:
+            first = F.when(~reduce(or_, [value.isNull() for value in compared]), first)
+        return [first, second]
+
 
 # Where each dimension column comes from in a cleaned sale record.
 PET = Dimension(
@@ -158,6 +180,14 @@ def run_by_dependency(tables: list[str], build) -> dict:
         return {table: future.result() for table, future in futures.items()}
 
 
+#: The two halves of a member's digest.
+DIGEST = ["digest_1", "digest_2"]
+
+
+def named_digest(digest: list[Column], names: list[str] | None = None) -> list[Column]:
+    return [half.alias(name) for half, name in zip(digest, names or DIGEST, strict=True)]
+
+
 @dataclass
 class Star:
     """The seven stored dimensions and the fact table, each with its measured size."""
@@ -173,51 +203,69 @@ class Star:
     def frames(self) -> dict[str, DataFrame]:
         return {name: keyed.df for name, keyed in self.tables.items()}
 
+    def digests(self, table: str, with_parent: bool = True) -> DataFrame:
+        """Every member's key and digest: as stored, or computed in one pass over a dimension stored without them.
+
+        Parents add their digests through their keys, so no join carries a member's texts.
+        """
+        dim, keyed = DIMENSIONS[table], self.tables[table]
+        with_parent = with_parent and dim.parent is not None
+        if keyed.digests is not None and with_parent == (dim.parent is not None):
+            return keyed.digests
+        own = named_digest(dim.own_digest({name: f"`{name}`" for name in dim.attributes}))
+        if not with_parent:
+            return keyed.df.select(dim.key, *own)
+        members = keyed.df.select(dim.key, dim.parent_key, *own)
+        above = self.digests(dim.parent).withColumnsRenamed({name: f"parent_{name}" for name in DIGEST})
+        joined = members.join(above, dim.parent_key)
+        return joined.select(dim.key, *named_digest(digest_pair([*map(F.col, DIGEST), *(F.col(f"parent_{name}") for name in DIGEST)])))
+
 
 def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Select an entity's columns under their warehouse names: ``mapping`` is new name to expression."""
     return df.select(*[F.expr(source).alias(name) for name, source in mapping.items()])
 
 
+def find_members(rows: DataFrame, names: list[str], star: Star, table: str, key: str, with_parent: bool = True) -> DataFrame:
+    """Replace a digest, in the columns ``names`` of ``rows``, by the ``key`` of its member, NULL if there is none."""
+    members = star.digests(table, with_parent).select(F.col(DIMENSIONS[table].key).alias(key), *named_digest(map(F.col, DIGEST), names))
+    known = star.size(table)
+    # A key and a digest take 24 bytes, a row of them 16 more.
+    return rows.join(sized(members, Keyed(members, known.rows, known.rows * 40) if known.measured else None), names, "left").drop(*names)
+
+
 def member_candidates(
     dim: Dimension, cleaned: DataFrame, parents: dict[str, Keyed], carry: list[str] | None = None
 ) -> DataFrame:
-    """Distinct members of ``dim`` in cleaned records, parent key resolved, columns in key order.
+    """Distinct members of ``dim`` in cleaned records: parent key resolved, columns in key order, then the digest.
 
     Columns in ``carry`` are kept with their smallest value per member (e.g. a delivery rank).
     """
     carry = carry or []
-    columns = dim.attribute_exprs()
-    parent_columns = []
-    if dim.parent is not None:
-        parent = DIMENSIONS[dim.parent]
-        parent_columns = [F.expr(src).alias(f"__parent_{name}") for name, src in parent.attributes.items()]
-    grouped = cleaned.select(*columns, *parent_columns, *carry)
+    above = [f"parent_{name}" for name in DIGEST] if dim.parent else []
+    parent_digest = named_digest(DIMENSIONS[dim.parent].record_digest(), above) if dim.parent else []
+    grouped = cleaned.select(*dim.attribute_exprs(), *parent_digest, *named_digest(dim.record_digest()), *carry)
     if carry:
         grouped = grouped.groupBy(*[c for c in grouped.columns if c not in carry]).agg(
             *[F.min(c).alias(c) for c in carry]
         )
     else:
         grouped = grouped.distinct()
-    if dim.parent is None:
-        return grouped
-    resolved = lookup_key(
-        grouped,
-        parents[dim.parent].df,
-        [(f"__parent_{name}", name) for name in DIMENSIONS[dim.parent].attributes],
-        dim.parent_key,
-        null_safe=True,
-        dim_size=parents[dim.parent],
-    )
-    return resolved.select(*dim.natural_key(), *carry)
+    if dim.parent:
+        grouped = find_members(grouped, above, Star(parents), dim.parent, dim.parent_key)
+    return grouped.select(*dim.natural_key(), *DIGEST, *carry)
+
+
+def with_digests(dim: Dimension, numbered: Keyed) -> Keyed:
+    """Split numbered member candidates into the dimension's own columns and the digests stored with them."""
+    members = numbered.df.select(dim.key, *dim.natural_key())
+    return replace(numbered, df=members, digests=numbered.df.select(dim.key, *DIGEST))
 
 
 def build_dimension(dim: Dimension, cleaned: DataFrame, parents: dict[str, Keyed]) -> Keyed:
     """Number the distinct members of one dimension 1..N in natural-key order and store them."""
     members = member_candidates(dim, cleaned, parents)
-    keyed = number_rows(members, dim.natural_key(), dim.key)
-    keyed.df = keyed.df.select(dim.key, *dim.natural_key())
-    return keyed
+    return with_digests(dim, number_rows(members, dim.natural_key(), dim.key))
 
 
 def build_dimensions(cleaned: DataFrame, tables: list[str] | None = None) -> Star:
@@ -232,6 +280,8 @@ def build_dimensions(cleaned: DataFrame, tables: list[str] | None = None) -> Sta
     return star
 
 
+#: The dimensions that facts refer to.
+FACT_DIMENSIONS = ["dim_seller", "dim_store", "dim_supplier", "dim_product", "dim_customer"]
 FACT_ORDER = ["customer_id", "seller_id", "product_id", "store_id", "supplier_id", "date", "quantity", "price"]
 _ROW_TAG = "__row"
 
@@ -242,58 +292,23 @@ def resolve_keys(
     null_safe: bool = False,
     match_pet: bool = True,
     keep: list[str] | None = None,
+    tables: list[str] | None = None,
 ) -> DataFrame:
-    """Resolve all five fact foreign keys of each cleaned record.
+    """Resolve the keys of each cleaned record in some dimensions, by default the five that facts refer to.
 
-    Columns in ``keep`` are carried through. Small dimensions are broadcast after a size check; the
-    resolved rows keep their order-free multiset: one row per record, or several when
+    Only the columns in ``keep`` and a digest per dimension enter the joins. Dimensions must hold the members of these
+    records. Small ones are broadcast after a size check. The result has one row per record, or several when
     ``match_pet=False`` lets a buyer with several pets match several customers.
     """
-    keep = keep or []
-    lookups = []
-    for table in DIMENSION_BUILD_ORDER:
-        columns = list(DIMENSIONS[table].attributes)
-        if table == "dim_customer" and match_pet:
-            columns.append("pet_id")
-        if table == "dim_product":
-            columns.append("category_id")
-        lookups.append((star[table], columns, null_safe, star.size(table)))
-    check_hashes(lookups)
-    selected = [F.col(c) for c in keep]
-    for table in DIMENSION_BUILD_ORDER:
-        dim = DIMENSIONS[table]
-        selected += dim.attribute_exprs(prefix=f"{table}__")
-    rows = cleaned.select(*selected)
-
-    def natural(table: str) -> list[str]:
-        return [f"{table}__{name}" for name in DIMENSIONS[table].attributes]
-
-    def resolve(df: DataFrame, table: str, extra: list[tuple[str, str]], alias: str) -> DataFrame:
-        dim = DIMENSIONS[table]
-        pairs = [(f"{table}__{name}", name) for name in dim.attributes] + extra
-        out = lookup_key(
-            df,
-            star[table],
-            pairs,
-            dim.key,
-            null_safe=null_safe,
-            dim_size=star.size(table),
-            key_alias=alias,
-            hashed=True,
-        )
-        return out.drop(*natural(table))
-
-    rows = resolve(rows, "dim_pet", [], "__pet_id")
-    customer_extra = [("__pet_id", "pet_id")] if match_pet else []
-    rows = resolve(rows, "dim_seller", [], "seller_id")
-    rows = resolve(rows, "dim_store", [], "store_id")
-    rows = resolve(rows, "dim_supplier", [], "supplier_id")
-    rows = resolve(rows, "dim_product_category", [], "__category_id")
-    # Products carry long descriptions: resolving them before customers keeps those texts out of
-    # the customer shuffle, which then moves only the short customer columns.
-    product_extra = [("__category_id", "category_id")]
-    rows = resolve(rows, "dim_product", product_extra, "product_id").drop("__category_id")
-    rows = resolve(rows, "dim_customer", customer_extra, "customer_id").drop("__pet_id")
+    tables = FACT_DIMENSIONS if tables is None else tables
+    names = {table: [f"{table}_{name}" for name in DIGEST] for table in tables}
+    alone = {table: table == "dim_customer" and not match_pet for table in tables}
+    digests = [
+        half for t in tables for half in named_digest(DIMENSIONS[t].record_digest(null_safe, with_parent=not alone[t]), names[t])
+    ]
+    rows = cleaned.select(*(keep or []), *digests)
+    for table in tables:
+        rows = find_members(rows, names[table], star, table, DIMENSIONS[table].key, with_parent=not alone[table])
     return rows
 
 

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.functions import cleaning
 from salesmart.operators import enrich
 from salesmart.operators.keys import assign_keys as assign_dense_keys
-from salesmart.operators.keys import lookup_key as lookup
-from salesmart.operators.star import DIMENSIONS, STORE
+from salesmart.operators.star import DIMENSIONS, STORE, resolve_keys
 from salesmart.plans.context import warehouse
 
 _DELIVERY_COLUMNS = ["source_file", "ingested_at", "id"]
@@ -79,48 +78,24 @@ def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.select(*_DELIVERY_COLUMNS, "store_name", "store_key")
 
 
-def _customer_lookup(spark: SparkSession, folder: str, null_safe: bool) -> DataFrame:
+def _looked_up(spark: SparkSession, folder: str, tables: list[str], null_safe: bool) -> DataFrame:
     wh = warehouse(spark, folder)
-    dims = wh.dimensions(["dim_customer"])
-    pet, customer = DIMENSIONS["dim_pet"], DIMENSIONS["dim_customer"]
-    rows = wh.cleaned.select(
-        *_DELIVERY_COLUMNS, *customer.attribute_exprs("c__"), *pet.attribute_exprs("p__")
-    )
-    rows = lookup(
-        rows, dims["dim_pet"], [(f"p__{c}", c) for c in pet.attributes], "pet_id", null_safe, dims.size("dim_pet"), "__pet"
-    )
-    on = [(f"c__{c}", c) for c in customer.attributes] + [("__pet", "pet_id")]
-    rows = lookup(rows, dims["dim_customer"], on, "customer_id", null_safe, dims.size("dim_customer"))
-    return rows.select(*_DELIVERY_COLUMNS, "customer_id")
+    return resolve_keys(wh.cleaned, wh.dimensions(tables), null_safe, keep=_DELIVERY_COLUMNS, tables=tables)
 
 
 def lookup_key(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's customer key by its natural key; a NULL compared value finds no member."""
-    return _customer_lookup(spark, folder, null_safe=False)
+    return _looked_up(spark, folder, ["dim_customer"], null_safe=False)
 
 
 def lookup_key_null_safe(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's customer key with NULL equal to NULL, so every record resolves."""
-    return _customer_lookup(spark, folder, null_safe=True)
+    return _looked_up(spark, folder, ["dim_customer"], null_safe=True)
 
 
 def lookup_product_key(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's category key, then its product key with that category key as a matched column."""
-    wh = warehouse(spark, folder)
-    dims = wh.dimensions(["dim_product"])
-    category, product = DIMENSIONS["dim_product_category"], DIMENSIONS["dim_product"]
-    rows = wh.cleaned.select(*_DELIVERY_COLUMNS, *product.attribute_exprs("p__"), *category.attribute_exprs("c__"))
-    rows = lookup(
-        rows,
-        dims["dim_product_category"],
-        [(f"c__{c}", c) for c in category.attributes],
-        "category_id",
-        False,
-        dims.size("dim_product_category"),
-    )
-    on = [(f"p__{c}", c) for c in product.attributes] + [("category_id", "category_id")]
-    rows = lookup(rows, dims["dim_product"], on, "product_id", False, dims.size("dim_product"))
-    return rows.select(*_DELIVERY_COLUMNS, "category_id", "product_id")
+    return _looked_up(spark, folder, ["dim_product_category", "dim_product"], null_safe=False)
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:

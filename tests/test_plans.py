@@ -36,17 +36,24 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert "customer_email" not in read_schema and "sale_quantity" in read_schema
 
 
-def test_fact_lookups_join_on_the_natural_key_hash(spark, sf0001):
+def test_no_exchange_of_the_fact_build_carries_texts(spark, sf0001):
     from salesmart.functions.cleaning import clean_sales
     from salesmart.operators.star import build_dimensions, resolve_keys
     from salesmart.sources.tables import read_pet_sales
 
-    cleaned = clean_sales(read_pet_sales(spark, sf0001))
-    plan = _plan(resolve_keys(cleaned, build_dimensions(cleaned), keep=["sale_quantity"]))
-    assert plan.count("xxhash64") >= 7
-    join_keys = [line for line in plan.splitlines() if line.startswith("Left keys") and "__partition" not in line]
-    assert len(join_keys) == 7
-    assert all(line.startswith("Left keys [1]: [__lk_hash") for line in join_keys)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cleaned = clean_sales(read_pet_sales(spark, sf0001))
+        plan = _plan(resolve_keys(cleaned, build_dimensions(cleaned), keep=["sale_quantity"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert plan.count(") SortMergeJoin") == 5
+    exchanges = [block for block in plan.split("\n\n") if ") Exchange" in block.splitlines()[0]]
+    assert len(exchanges) == 10
+    for block in exchanges:
+        carried = next(line for line in block.splitlines() if line.startswith("Input"))
+        assert not any(text in carried for text in ("name", "email", "description", "address", "city", "breed")), carried
 
 
 def test_fact_lookups_stay_exact_without_broadcasts(spark, sf0001):
