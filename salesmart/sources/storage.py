@@ -2,8 +2,9 @@
 
 Each table is a Parquet folder ``<target>/<table>``. Writes go to a staging folder first, made fresh
 for the run, and their files are moved into place only when every table of the set has been written. If a move
-fails, those made before are undone, so the target keeps what it held. The default mode refuses to touch
-existing tables; ``append`` adds files to them; ``overwrite`` moves the old tables to a folder
+fails, those made before are undone, so the target keeps what it held. All moves are written down before the first one:
+if the job dies between two of them, whoever next reads or writes the tables with this module finishes them, and finds
+the new tables whole. One job at a time may write to a target. The default mode refuses to touch existing tables; ``append`` adds files to them; ``overwrite`` moves the old tables to a folder
 ``_replaced-<id>`` under the target, which is never deleted here.
 
 Marts are stored range-partitioned and sorted by their grain, so Parquet min/max statistics let a
@@ -12,6 +13,7 @@ reader skip files by key range. The fact table can be stored partitioned by sale
 
 from __future__ import annotations
 
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,6 +23,9 @@ from pyspark.sql import functions as F
 from salesmart.operators.keys import order_columns
 from salesmart.schemas import MART_GRAIN, MART_TABLE_TYPES, STAR_TABLE_TYPES, struct_of
 
+#: Begins the name of a file that lists the moves of tables being published.
+MOVES = "_publishing-"
+
 WRITE_MODES = ("errorifexists", "overwrite", "append")
 
 
@@ -89,48 +94,76 @@ def write_table_set(
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}; use one of {WRITE_MODES}")
+    finish_moves(spark, target)
     order = order or list(tables)
     locations = {t: table_location(target, t) for t in order}
     if mode == "errorifexists":
         existing = [t for t in order if path_exists(spark, locations[t])]
         if existing:
             raise FileExistsError(f"tables already exist under {target}: {', '.join(existing)}")
-    staging = table_location(target, f"_staging-{uuid.uuid4().hex[:12]}")
+    run = uuid.uuid4().hex[:12]
+    staging, moves = table_location(target, f"_staging-{run}"), table_location(target, f"{MOVES}{run}.json")
     try:
         # Staged tables are invisible to readers, so they are written side by side; publishing
         # below follows ``order``, so a reader never sees a child table before its parent.
         with ThreadPoolExecutor(max_workers=max(1, min(len(order), 8))) as pool:
             list(pool.map(lambda t: tables[t].write.mode("errorifexists").parquet(table_location(staging, t)), order))
-        _publish(spark, staging, locations, target, mode)
+        _publish(spark, _planned_moves(spark, staging, locations, mode), moves)
     finally:
-        _remove_own(spark, staging)
+        if not path_exists(spark, moves):  # else the staged tables are still needed to finish the moves
+            _remove_own(spark, staging)
     return locations
 
 
-def _publish(spark: SparkSession, staging: str, locations: dict[str, str], target: str, mode: str) -> None:
-    """Move staged tables into place; undo all moves if one fails."""
-    replaced = table_location(target, f"_replaced-{uuid.uuid4().hex[:12]}")
-    moved: list[tuple[str, str]] = []
-
-    def move(source: str, destination: str) -> None:
-        _rename(spark, source, destination)
-        moved.append((source, destination))
-
+def _planned_moves(spark: SparkSession, staging: str, locations: dict[str, str], mode: str) -> list[list[str]]:
+    """Sources and destinations, in order, that bring staged tables into place and old ones out of it."""
+    moves = []
+    for table, location in locations.items():
+        staged = table_location(staging, table)
+        if not path_exists(spark, location):
+            moves.append([staged, location])
+        elif mode == "append":
+            moves += [[f"{staged}/{name}", f"{location}/{name}"] for name in _data_files(spark, staged)]
+        else:
+            moves += [[location, staging.replace("_staging-", "_replaced-") + f"/{table}"], [staged, location]]
+    return moves
+
+
+def _publish(spark: SparkSession, moves: list[list[str]], listed: str) -> None:
+    """Make all moves, or undo them if one fails. The file ``listed`` names them while they are under way."""
+    fs, path = _filesystem(spark, listed + ".new")
+    out = fs.create(path)
+    out.write(bytearray(json.dumps(moves).encode()))
+    out.close()
+    fs.rename(path, _filesystem(spark, listed)[1])  # the list is there whole or not at all
+    done = []
     try:
-        for table, location in locations.items():
-            staged = table_location(staging, table)
-            exists = path_exists(spark, location)
-            if exists and mode == "append":
-                for name in _data_files(spark, staged):
-                    move(f"{staged}/{name}", f"{location}/{name}")
-                continue
-            if exists:
-                move(location, table_location(replaced, table))
-            move(staged, location)
+        for source, destination in moves:
+            _rename(spark, source, destination)
+            done.append((source, destination))
     except BaseException:
-        for source, destination in reversed(moved):
+        for source, destination in reversed(done):
             _rename(spark, destination, source)
+        _remove_own(spark, listed)
         raise
+    _remove_own(spark, listed)
+
+
+def finish_moves(spark: SparkSession, target: str) -> None:
+    """Finish publishing tables under ``target`` where a job died while it moved them.
+
+    A move is done if its destination exists. The list is kept under another name, since this run didn't make it.
+    """
+    fs, folder = _filesystem(spark, target)
+    names = sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
+    for name in names:
+        if name.startswith(MOVES) and name.endswith(".json"):
+            listed = table_location(target, name)
+            text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(fs.open(_filesystem(spark, listed)[1]), "UTF-8")
+            for source, destination in json.loads(text):
+                if not path_exists(spark, destination):
+                    _rename(spark, source, destination)
+            _rename(spark, listed, table_location(target, name.replace(MOVES, "_published-")))
 
 
 def write_star_tables(
@@ -142,6 +175,8 @@ def write_star_tables(
 
 
 def read_tables(spark: SparkSession, target: str, tables: list[str]) -> dict[str, DataFrame]:
+    """Stored tables, whole even if a job died while publishing them."""
+    finish_moves(spark, target)
     return {t: spark.read.parquet(table_location(target, t)) for t in tables}
 
 

@@ -157,3 +157,30 @@ def test_marts_of_several_files_stay_sorted_when_replaced(spark, workdir):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", kept)
     assert len(spark.read.parquet(f"{workdir}/mart_date").inputFiles()) >= 4
     assert storage.stored_in_order(spark, f"{workdir}/mart_date", ["year", "month"])
+
+
+@pytest.mark.parametrize("mode", storage.WRITE_MODES)
+def test_tables_are_whole_after_a_job_died_between_any_two_moves(spark, workdir, monkeypatch, mode):
+    old, new = ({name: spark.range(rows) for name in ("a", "b")} for rows in (3, 9))
+    move, expected = storage._rename, 12 if mode == "append" else 9
+    for survived in range(6):
+        target, moves = f"{workdir}/{survived}", []
+        if mode != "errorifexists":
+            storage.write_table_set(spark, old, target)
+
+        def dying(session, source, destination, survived=survived, moves=moves):
+            if len(moves) == survived:
+                raise OSError("the job is gone")  # undoing the moves fails as well
+            moves.append(source)
+            move(session, source, destination)
+
+        monkeypatch.setattr(storage, "_rename", dying)
+        try:
+            storage.write_table_set(spark, new, target, mode)
+        except OSError:
+            pass
+        monkeypatch.setattr(storage, "_rename", move)
+        if survived == 0 and mode == "errorifexists" and not storage.path_exists(spark, f"{target}/a"):
+            continue  # no move was made, so all of them were undone
+        counts = {name: table.count() for name, table in storage.read_tables(spark, target, ["a", "b"]).items()}
+        assert counts in ({"a": expected, "b": expected}, {"a": 3, "b": 3}), survived
