@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.cleaning import amount
 from salesmart.functions.money import MONEY_TYPE, money_sum
+from salesmart.operators.keys import number_rows, running_sum
 from salesmart.operators.star import DIMENSIONS
+from salesmart.session import stored
 
 #: Values that a record needs to find its customer or product.
 REQUIRED_VALUES = {
@@ -25,14 +27,19 @@ def record_amount() -> Column:
     return amount(F.col("sale_quantity"), F.col("sale_total_price"))
 
 
+def lasting_digest(products: DataFrame) -> Column:
+    """Digest of the attributes that all rating versions of a product share."""
+    lasting = [c for c in products.columns if c not in ("product_id", "product_rating", "product_reviews")]
+    return F.sha2(F.to_json(F.struct(*lasting), {"ignoreNullFields": "false"}), 256)
+
+
 def product_history(facts: DataFrame, products: DataFrame) -> DataFrame:
     """From when to when each rating and review count of a product was in force.
 
     ``facts`` must have a product_id for every sale. A product is known by a digest of its lasting attributes, which
     spares the shuffles its description. Only its sale days, not its sales, are put in order.
     """
-    lasting = [c for c in products.columns if c not in ("product_id", "product_rating", "product_reviews")]
-    digest = F.sha2(F.to_json(F.struct(*lasting), {"ignoreNullFields": "false"}), 256)
+    digest = lasting_digest(products)
     members = products.where("product_rating IS NOT NULL AND product_reviews IS NOT NULL").select(
         digest.alias("product"), F.struct("product_reviews", "product_rating", "product_id").alias("state")
     )
@@ -52,6 +59,54 @@ def product_history(facts: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def abc_products(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Products by revenue, with the revenue up to each, and whether those before it make less than 80 % of the total.
+
+    All rating versions count as one product. ``facts`` must have a product_id for every sale.
+    """
+    sold = facts.groupBy("product_id").agg(F.sum(amount(F.col("quantity"), F.col("price"))).alias("amount"))
+    versions = products.select(lasting_digest(products).alias("product"), "product_id", "product_name").join(sold, "product_id", "left")
+    revenue = F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_TYPE)
+    totals = versions.groupBy("product").agg(F.min(F.struct("product_id", "product_name")).alias("first"), revenue.alias("revenue"))
+    ordered = totals.select("first.*", "revenue", (-F.col("revenue")).alias("falling"))
+    ranked = running_sum(number_rows(ordered, ["falling", "product_id"], "rank").df, "rank", "revenue", "cumulative_revenue")
+    everything = sold.agg(F.coalesce(F.sum("amount"), F.lit(0))).first()[0]
+    before = F.col("cumulative_revenue") - F.col("revenue")
+    return ranked.select(
+        "product_id",
+        "product_name",
+        "revenue",
+        "rank",
+        F.col("cumulative_revenue").cast(MONEY_TYPE).alias("cumulative_revenue"),
+        (before * 5 < F.lit(everything) * 4).alias("in_first_80"),
+    )
+
+
+def also_bought_products(facts: DataFrame, products: DataFrame, persons: DataFrame, most: int = 10) -> DataFrame:
+    """For each product name, the others that its buyers bought more often than chance would give, the best first.
+
+    Persons who bought the same set of products are counted before any pair is formed, and each pair is formed once.
+    ``excess`` is compared as a whole number, multiplied by the number of persons.
+    """
+    named = facts.select("customer_id", "product_id").distinct().join(products.select("product_id", "product_name"), "product_id")
+    bought = stored(named.where("product_name <> ''").join(persons, "customer_id").select("person_id", "product_name").distinct(), "bought-products")
+    everyone = bought.select("person_id").distinct().count()
+    buyers = bought.groupBy("product_name").agg(F.count(F.lit(1)).alias("buyers"))
+    baskets = bought.groupBy("person_id").agg(F.array_sort(F.collect_list("product_name")).alias("basket")).where(F.size("basket") > 1)
+    baskets = baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("persons"))
+    first = baskets.select("basket", "persons", F.posexplode("basket").alias("place", "a"))
+    pairs = first.select("persons", "a", F.explode(F.slice("basket", F.col("place") + 2, F.size("basket"))).alias("b"))
+    pairs = stored(pairs.groupBy("a", "b").agg(F.sum("persons").alias("common_buyers")), "product-pairs")
+    both = pairs.union(pairs.select("b", "a", "common_buyers")).toDF("product_name", "other_product", "common_buyers")
+    both = both.join(buyers, "product_name").join(buyers.toDF("other_product", "other_buyers"), "other_product")
+    whole = lambda name: F.col(name).cast("decimal(18,0)")
+    over = whole("common_buyers") * F.lit(everyone).cast("decimal(18,0)") - whole("buyers") * whole("other_buyers")
+    place = F.row_number().over(Window.partitionBy("product_name").orderBy(F.desc("over"), "other_product"))
+    ranked = both.withColumn("over", over).where("over > 0").withColumn("rank", place).where(F.col("rank") <= most)
+    excess = F.col("over").cast("double") / F.lit(everyone)
+    return ranked.select("product_name", "rank", "other_product", "buyers", "common_buyers", excess.alias("excess"))
+
+
 def category_seasonality(records: DataFrame) -> DataFrame:
     """Revenue of each category in each calendar month, against its average month, over years with sales in all twelve."""
     year, month = F.year("sale_date").alias("year"), F.month("sale_date").alias("month")

@@ -63,6 +63,27 @@ def customer_retention(facts: DataFrame, persons: DataFrame) -> DataFrame:
     )
 
 
+def time_to_next_purchase(facts: DataFrame, persons: DataFrame) -> DataFrame:
+    """How many visits were followed by the next one after exactly so many days, and the share that still wasn't.
+
+    A visit is a day on which a person bought. The last visit of each person counts as watched until the latest sale:
+    that is known of it, and leaving it out would make customers seem to come back sooner (Kaplan and Meier, 1958).
+    Visits shrink to one row per number of days before these are put in order.
+    """
+    days = facts.where(F.col("date").isNotNull()).select("customer_id", "date").distinct()
+    visits = days.join(persons, "customer_id").select("person_id", "date").distinct()
+    latest = days.agg(F.max("date")).first()[0]
+    following = F.lead("date").over(Window.partitionBy("person_id").orderBy("date"))
+    watched = visits.select("date", following.alias("next")).select(
+        F.date_diff(F.coalesce("next", F.lit(latest)), "date").alias("days"), F.col("next").isNotNull().alias("back")
+    )
+    ended = watched.groupBy("days").agg(F.count(F.lit(1)).alias("ended"), F.count_if("back").alias("returned"))
+    longer = Window.orderBy(F.desc("days"))
+    counted = ended.select("days", F.sum("ended").over(longer).alias("at_risk"), "returned").where("returned > 0")
+    still_away = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("days"))
+    return counted.select("days", "at_risk", "returned", still_away.alias("still_away"))
+
+
 def relative_score(people: DataFrame, measure: str) -> Column:
     """1 to 5 by the share of persons with a lower value: 1 plus the whole part of 5 times that share.
 

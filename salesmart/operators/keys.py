@@ -26,7 +26,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,6 +112,20 @@ def number_rows(df: DataFrame, order_by: list[str], key: str, start: int = 0) ->
     return Keyed(numbered, total_rows, total_rows * fixed_width + text_total)
 
 
+def running_sum(numbered: DataFrame, place: str, value: str, name: str, block_bits: int = 17) -> DataFrame:
+    """Add the sum of ``value`` over each row and all with a smaller ``place``, a dense number.
+
+    Rows are summed within blocks of places, and blocks among themselves, so no task sees them all.
+    """
+    blocked = numbered.withColumn("__block", F.shiftright(place, block_bits))
+    totals = blocked.groupBy("__block").agg(F.sum(value).alias("__total"))
+    earlier = F.sum("__total").over(Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1))
+    totals = totals.select("__block", F.coalesce(earlier, F.lit(0)).alias("__earlier"))
+    in_block = F.sum(value).over(Window.partitionBy("__block").orderBy(place))
+    summed = blocked.withColumn(name, in_block).join(totals, "__block")
+    return summed.withColumn(name, F.col(name) + F.col("__earlier")).drop("__block", "__earlier")
+
+
 def broadcast_limit(spark) -> int:
     """The session's broadcast threshold in bytes (0 or less disables broadcasting)."""
     value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", str(_DEFAULT_BROADCAST_BYTES))

@@ -32,6 +32,16 @@ def _conform(df: DataFrame, mart: str) -> DataFrame:
     return df.select(*[F.col(name).cast(kind).alias(name) for name, kind in MART_TABLE_TYPES[mart]])
 
 
+#: What the facts are grouped by for each mart; the quality mart follows from the product mart.
+MART_KEYS = {
+    "mart_products": ["product_id"],
+    "mart_clients": ["customer_id"],
+    "mart_date": ["year", "month"],
+    "mart_stores": ["store_id"],
+    "mart_suppliers": ["supplier_id"],
+}
+
+
 def _amount_totals(fact: DataFrame, keys: list[str]) -> DataFrame:
     return fact.withColumn("__amount", amount(F.col("quantity"), F.col("price"))).groupBy(*keys).agg(
         F.sum("__amount").alias("__amount_sum"),
@@ -43,16 +53,25 @@ def _amount_totals(fact: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def mart_products(star: Star) -> DataFrame:
+def fact_sums(fact: DataFrame, mart: str) -> DataFrame:
+    """Sums and counts of facts from which a mart follows. Those of separate facts can be merged."""
+    dated = fact.withColumns({"year": F.year("date"), "month": F.month("date")}) if mart == "mart_date" else fact
+    return _amount_totals(dated, MART_KEYS[mart])
+
+
+def merge_sums(first: DataFrame, second: DataFrame, mart: str) -> DataFrame:
+    """The sums of all facts from those of two parts; a part's missing sum adds nothing."""
+    keys = MART_KEYS[mart]
+    merged = first.unionByName(second).groupBy(*keys)
+    return merged.agg(*[F.sum(name).cast(kind).alias(name) for name, kind in first.dtypes if name not in keys])
+
+
+def mart_products(star: Star, sums: DataFrame | None = None) -> DataFrame:
     """Per product: units sold, revenue, name, category name, rating and review count."""
-    totals = (
-        star["fact_sales"]
-        .withColumn("__amount", amount(F.col("quantity"), F.col("price")))
-        .groupBy("product_id")
-        .agg(
-            F.sum("quantity").alias("total_quantity_sold"),
-            F.sum("__amount").cast(MONEY_TYPE).alias("total_revenue"),
-        )
+    totals = (sums or fact_sums(star["fact_sales"], "mart_products")).select(
+        "product_id",
+        F.col("__quantity_sum").alias("total_quantity_sold"),
+        F.col("__amount_sum").cast(MONEY_TYPE).alias("total_revenue"),
     )
     with_product = attach(
         totals,
@@ -77,9 +96,9 @@ def mart_quality_products(star: Star, products: DataFrame | None = None) -> Data
     return _conform(products, "mart_quality_products")
 
 
-def mart_clients(star: Star) -> DataFrame:
+def mart_clients(star: Star, sums: DataFrame | None = None) -> DataFrame:
     """Per customer: total spent, mean check, number of orders, and the customer's attributes."""
-    totals = _amount_totals(star["fact_sales"], ["customer_id"]).select(
+    totals = (sums or fact_sums(star["fact_sales"], "mart_clients")).select(
         "customer_id",
         F.col("__amount_sum").cast(MONEY_TYPE).alias("total_spent"),
         exact_mean(F.col("__amount_sum"), F.col("__amount_count")).alias("avg_check"),
@@ -95,14 +114,12 @@ def mart_clients(star: Star) -> DataFrame:
     return _conform(enriched, "mart_clients")
 
 
-def mart_date(star: Star | None = None, fact: DataFrame | None = None) -> DataFrame:
+def mart_date(star: Star | None = None, fact: DataFrame | None = None, sums: DataFrame | None = None) -> DataFrame:
     """Per calendar month of sale: revenue, number of orders and mean order value.
 
     Facts without a sale date form one row with NULL year and month.
     """
-    fact = star["fact_sales"] if fact is None else fact
-    dated = fact.withColumns({"year": F.year("date"), "month": F.month("date")})
-    totals = _amount_totals(dated, ["year", "month"]).select(
+    totals = (sums or fact_sums(star["fact_sales"] if fact is None else fact, "mart_date")).select(
         "year",
         "month",
         F.col("__amount_sum").cast(MONEY_TYPE).alias("monthly_revenue"),
@@ -112,9 +129,9 @@ def mart_date(star: Star | None = None, fact: DataFrame | None = None) -> DataFr
     return _conform(totals, "mart_date")
 
 
-def mart_stores(star: Star) -> DataFrame:
+def mart_stores(star: Star, sums: DataFrame | None = None) -> DataFrame:
     """Per store: revenue, mean check, number of orders, and the store's attributes."""
-    totals = _amount_totals(star["fact_sales"], ["store_id"]).select(
+    totals = (sums or fact_sums(star["fact_sales"], "mart_stores")).select(
         "store_id",
         F.col("__amount_sum").cast(MONEY_TYPE).alias("total_revenue"),
         exact_mean(F.col("__amount_sum"), F.col("__amount_count")).alias("avg_check"),
@@ -130,13 +147,13 @@ def mart_stores(star: Star) -> DataFrame:
     return _conform(enriched, "mart_stores")
 
 
-def mart_suppliers(star: Star) -> DataFrame:
+def mart_suppliers(star: Star, sums: DataFrame | None = None) -> DataFrame:
     """Per supplier: revenue, mean exported sale price, number of orders, and its attributes.
 
     ``avg_price`` is the mean of the exported sale price of the supplier's facts, not a list price:
     the list price never reaches the star.
     """
-    totals = _amount_totals(star["fact_sales"], ["supplier_id"]).select(
+    totals = (sums or fact_sums(star["fact_sales"], "mart_suppliers")).select(
         "supplier_id",
         F.col("__amount_sum").cast(MONEY_TYPE).alias("total_revenue"),
         exact_mean(F.col("__price_sum"), F.col("__price_count")).alias("avg_price"),
@@ -208,14 +225,15 @@ MART_BUILDERS = {
 }
 
 
-def build_marts(star: Star) -> dict[str, DataFrame]:
-    """All six marts; the quality mart is derived from the product mart."""
-    products = mart_products(star)
+def build_marts(star: Star, sums: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """All six marts, from ``sums`` per mart if given, else from the facts."""
+    sums = sums or {}
+    products = mart_products(star, sums.get("mart_products"))
     return {
         "mart_products": products,
-        "mart_clients": mart_clients(star),
-        "mart_date": mart_date(star),
-        "mart_stores": mart_stores(star),
-        "mart_suppliers": mart_suppliers(star),
+        "mart_clients": mart_clients(star, sums.get("mart_clients")),
+        "mart_date": mart_date(star, sums=sums.get("mart_date")),
+        "mart_stores": mart_stores(star, sums.get("mart_stores")),
+        "mart_suppliers": mart_suppliers(star, sums.get("mart_suppliers")),
         "mart_quality_products": mart_quality_products(star, products),
     }

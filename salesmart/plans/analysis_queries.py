@@ -44,3 +44,21 @@ def revenue_without_copies(spark: SparkSession, folder: str) -> DataFrame:
 def unresolved_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and revenue without a customer, product or other key, by missing value."""
     return analysis.unresolved_sales(warehouse(spark, folder).cleaned)
+
+
+def abc_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Which products make the first 80 % of revenue."""
+    star = warehouse(spark, folder).star_null_safe
+    return analysis.abc_products(star["fact_sales"], star["dim_product"])
+
+
+def also_bought_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the ten others that its buyers most often bought beyond chance."""
+    wh = warehouse(spark, folder)
+    return analysis.also_bought_products(wh.star_null_safe["fact_sales"], wh.dimension("dim_product"), wh.persons)
+
+
+def time_to_next_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """How long customers take to come back, those who haven't yet included."""
+    wh = warehouse(spark, folder)
+    return customers.time_to_next_purchase(wh.star_null_safe["fact_sales"], wh.persons)

@@ -618,3 +618,44 @@ UNRESOLVED_SALES_SQL = with_ctes(
         for key, column, lost in _LOST_KEYS
     ),
 )
+ABC_PRODUCTS_SQL = with_ctes(
+    *_NULL_SAFE_STAR_CTES,
+    f"versions AS (SELECT product_id, min(product_id) OVER (PARTITION BY {_LASTING}) AS product FROM dim_product)",
+    "revenues AS (SELECT product, CAST(coalesce(sum(quantity * price), 0) AS DECIMAL(20,2)) AS revenue "
+    "FROM versions LEFT JOIN fact_sales USING (product_id) GROUP BY product)",
+    "ranked AS (SELECT *, row_number() OVER w AS rank, sum(revenue) OVER w AS cumulative, sum(revenue) OVER () AS everything "
+    "FROM revenues WINDOW w AS (ORDER BY revenue DESC, product))",
+    body=(
+        "SELECT p.product_id, p.product_name, revenue, rank, CAST(cumulative AS DECIMAL(20,2)) AS cumulative_revenue, "
+        "(cumulative - revenue) * 5 < everything * 4 AS in_first_80 FROM ranked JOIN dim_product p ON p.product_id = product"
+    ),
+)
+ALSO_BOUGHT_PRODUCTS_SQL = _with_persons(
+    *_NULL_SAFE_STAR_CTES,
+    *PERSON_CTES,
+    "bought AS (SELECT DISTINCT person_id, product_name FROM fact_sales JOIN persons USING (customer_id) "
+    "JOIN dim_product USING (product_id) WHERE product_name <> '')",
+    "buyers AS (SELECT product_name, count(*) AS buyers FROM bought GROUP BY product_name)",
+    "everyone AS (SELECT count(DISTINCT person_id) AS persons FROM bought)",
+    "pairs AS (SELECT a.product_name, b.product_name AS other_product, count(*) AS common_buyers FROM bought a JOIN bought b "
+    "ON a.person_id = b.person_id AND a.product_name <> b.product_name GROUP BY ALL)",
+    "measured AS (SELECT p.*, a.buyers, common_buyers * persons - a.buyers * b.buyers AS over, persons FROM pairs p "
+    "JOIN buyers a ON a.product_name = p.product_name JOIN buyers b ON b.product_name = other_product, everyone)",
+    body=(
+        "SELECT product_name, CAST(row_number() OVER (PARTITION BY product_name ORDER BY over DESC, other_product) AS INTEGER) AS rank, "
+        "other_product, buyers, common_buyers, over / persons AS excess FROM measured WHERE over > 0 QUALIFY rank <= 10"
+    ),
+)
+TIME_TO_NEXT_PURCHASE_SQL = _with_persons(
+    *_NULL_SAFE_STAR_CTES,
+    *PERSON_CTES,
+    "visits AS (SELECT DISTINCT person_id, date FROM fact_sales JOIN persons USING (customer_id) WHERE date IS NOT NULL)",
+    "watched AS (SELECT lead(date) OVER (PARTITION BY person_id ORDER BY date) AS next, "
+    "coalesce(next, (SELECT max(date) FROM fact_sales)) - date AS days FROM visits)",
+    "counted AS (SELECT days, count(next) AS returned, (SELECT count(*) FROM watched o WHERE o.days >= w.days) AS at_risk "
+    "FROM watched w GROUP BY days HAVING count(next) > 0)",
+    body=(
+        "SELECT CAST(days AS INTEGER) AS days, at_risk, returned, "
+        "(SELECT product(1 - o.returned / o.at_risk) FROM counted o WHERE o.days <= c.days) AS still_away FROM counted c"
+    ),
+)

@@ -83,24 +83,26 @@ def write_table_set(
     spark: SparkSession,
     tables: dict[str, DataFrame],
     target: str,
-    mode: str = "errorifexists",
+    mode: str | dict[str, str] = "errorifexists",
     order: list[str] | None = None,
 ) -> dict[str, str]:
     """Write several tables as one unit, in ``order`` (parents first), and return their locations.
 
+    ``mode`` is one for all, or one for each table.
+
     The tables are written concurrently to a fresh staging folder under ``target``, each once. Only when
     all of them are written are they published, in ``order``, by moving files. Any failure, before or while
     publishing, leaves the target's tables as they were.
     """
-    if mode not in WRITE_MODES:
+    order = order or list(tables)
+    modes = mode if isinstance(mode, dict) else dict.fromkeys(order, mode)
+    if not set(modes.values()) <= set(WRITE_MODES):
         raise ValueError(f"unknown write mode {mode!r}; use one of {WRITE_MODES}")
     finish_moves(spark, target)
-    order = order or list(tables)
     locations = {t: table_location(target, t) for t in order}
-    if mode == "errorifexists":
-        existing = [t for t in order if path_exists(spark, locations[t])]
-        if existing:
-            raise FileExistsError(f"tables already exist under {target}: {', '.join(existing)}")
+    existing = [t for t in order if modes[t] == "errorifexists" and path_exists(spark, locations[t])]
+    if existing:
+        raise FileExistsError(f"tables already exist under {target}: {', '.join(existing)}")
     run = uuid.uuid4().hex[:12]
     staging, moves = table_location(target, f"_staging-{run}"), table_location(target, f"{MOVES}{run}.json")
     try:
@@ -108,21 +110,21 @@ def write_table_set(
         # below follows ``order``, so a reader never sees a child table before its parent.
         with ThreadPoolExecutor(max_workers=max(1, min(len(order), 8))) as pool:
             list(pool.map(lambda t: tables[t].write.mode("errorifexists").parquet(table_location(staging, t)), order))
-        _publish(spark, _planned_moves(spark, staging, locations, mode), moves)
+        _publish(spark, _planned_moves(spark, staging, locations, modes), moves)
     finally:
         if not path_exists(spark, moves):  # else the staged tables are still needed to finish the moves
             _remove_own(spark, staging)
     return locations
 
 
-def _planned_moves(spark: SparkSession, staging: str, locations: dict[str, str], mode: str) -> list[list[str]]:
+def _planned_moves(spark: SparkSession, staging: str, locations: dict[str, str], modes: dict[str, str]) -> list[list[str]]:
     """Sources and destinations, in order, that bring staged tables into place and old ones out of it."""
     moves = []
     for table, location in locations.items():
         staged = table_location(staging, table)
         if not path_exists(spark, location):
             moves.append([staged, location])
-        elif mode == "append":
+        elif modes[table] == "append":
             moves += [[f"{staged}/{name}", f"{location}/{name}"] for name in _data_files(spark, staged)]
         else:
             moves += [[location, staging.replace("_staging-", "_replaced-") + f"/{table}"], [staged, location]]

@@ -13,6 +13,9 @@ CASES = {
     "product_history": (analysis_queries.product_history, expected_sql.PRODUCT_HISTORY_SQL),
     "category_seasonality": (analysis_queries.category_seasonality, expected_sql.CATEGORY_SEASONALITY_SQL),
     "revenue_without_copies": (analysis_queries.revenue_without_copies, expected_sql.REVENUE_WITHOUT_COPIES_SQL),
+    "abc_products": (analysis_queries.abc_products, expected_sql.ABC_PRODUCTS_SQL),
+    "also_bought_products": (analysis_queries.also_bought_products, expected_sql.ALSO_BOUGHT_PRODUCTS_SQL),
+    "time_to_next_purchase": (analysis_queries.time_to_next_purchase, expected_sql.TIME_TO_NEXT_PURCHASE_SQL),
     "unresolved_sales": (analysis_queries.unresolved_sales, expected_sql.UNRESOLVED_SALES_SQL),
 }
 
