@@ -121,6 +121,33 @@ def category_seasonality(records: DataFrame) -> DataFrame:
     return listed.select("product_category", (F.col("place") + 1).alias("month"), "revenue", index.alias("seasonal_index"))
 
 
+def counted_once(records: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of every sale, without its copies: of each file the first delivery, of its lines one per id."""
+    first = records.groupBy(F.col("source_file").alias("file")).agg(F.min("ingested_at").alias("first"))
+    delivered = records.join(first, F.col("source_file").eqNullSafe(F.col("file")) & F.col("ingested_at").eqNullSafe(F.col("first")))
+    return delivered.groupBy("source_file", "id").agg(F.min(F.struct(*columns)).alias("sale")).select("sale.*")
+
+
+def category_forecast(records: DataFrame, smoothing: float = 0.2, memory: int = 36) -> DataFrame:
+    """Units of each category per month, and what was to be expected from the months before.
+
+    The expected level moves towards each month's units by the share ``smoothing``, over ``memory`` months at most.
+    Forecasts begin with the thirteenth month and end with the one after the last.
+    """
+    sales = counted_once(records, "product_category", "sale_date", "sale_quantity").where(F.col("sale_date").isNotNull())
+    month = F.trunc("sale_date", "month").alias("month")
+    sold = stored(sales.groupBy("product_category", month).agg(F.sum("sale_quantity").alias("units")), "monthly-units")
+    first, last = sold.agg(F.min("month"), F.max("month")).first()
+    every = F.sequence(F.lit(first), F.add_months(F.lit(last), 1), F.expr("INTERVAL 1 MONTH"))
+    months = sold.select("product_category").distinct().select("product_category", F.posexplode(every).alias("number", "month"))
+    known = F.when(F.col("month") <= F.lit(last), F.coalesce("units", F.lit(0))).alias("actual_units")
+    filled = months.join(sold, ["product_category", "month"], "left").select("product_category", "month", "number", known)
+    before = Window.partitionBy("product_category").orderBy("month").rowsBetween(-memory, -1)
+    past = F.collect_list("actual_units").over(before)
+    level = F.aggregate(past, F.get(past, F.lit(0)).cast("double"), lambda level, units: level + smoothing * (units - level))
+    return filled.withColumn("forecast_units", F.greatest(level, F.lit(0.0))).where("number >= 12").drop("number")
+
+
 def revenue_without_copies(records: DataFrame) -> DataFrame:
     """Monthly revenue with every sale counted once, and what files sent again and repeated lines add to it.
 

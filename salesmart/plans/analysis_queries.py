@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import analysis, customers
+from salesmart.operators import analysis, customers, deliveries
 from salesmart.plans.context import warehouse
 
 
@@ -62,3 +62,13 @@ def time_to_next_purchase(spark: SparkSession, folder: str) -> DataFrame:
     """How long customers take to come back, those who haven't yet included."""
     wh = warehouse(spark, folder)
     return customers.time_to_next_purchase(wh.star_null_safe["fact_sales"], wh.persons)
+
+
+def category_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected units of each category per month, the coming one included."""
+    return analysis.category_forecast(warehouse(spark, folder).cleaned)
+
+
+def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How each column of each delivery differs from all earlier deliveries."""
+    return deliveries.delivery_drift(warehouse(spark, folder).raw)
