@@ -1,4 +1,4 @@
-"""Helpers shared by the text and vector operators: stored intermediate tables, held-out rows, samples."""
+"""Helpers shared by the text and vector operators: held-out rows, samples, small components."""
 
 from __future__ import annotations
 
@@ -6,20 +6,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.session import scratch_folder
-
-
-def stored(table: DataFrame, purpose: str) -> DataFrame:
-    """Write a table under the shared checkpoint folder and read it back.
-
-    Later steps then start from files that every executor can read, so a lost executor costs
-    only its running tasks.
-    """
-    spark = table.sparkSession
-    path = scratch_folder(spark, purpose)
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
-
 
 def held_out(doc_id: str) -> Column:
     """True for the quarter of documents that no model may learn from."""

@@ -11,9 +11,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import local_components, stored
+from salesmart.llm.common import local_components
 from salesmart.operators.components import connected_components
 from salesmart.llm.vectors import matrix, usable
+from salesmart.session import stored
 
 #: Vectors of one tile.
 TILE = 2048

@@ -35,11 +35,15 @@ TITLES = {
     "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
     "BSD-2-Clause": ("BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License"),
     "BSD-3-Clause": (
-        "BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License", "BSD License",
+        "BSD 3-Clause License",
+        "The 3-Clause BSD License",
+        'BSD 3-Clause "New" or "Revised" License',
+        "New BSD License",
+        "BSD License",
     ),
     "CC-BY-SA-4.0": ("Creative Commons",),
     "CC0-1.0": ("Creative Commons",),
-}  # fmt: off
+}
 
 
 def full_texts() -> list[tuple[str, str]]:
@@ -127,12 +131,18 @@ def scan_licenses(
     NULL and empty texts have no license. Repeated rows and NULL ids give a row each, an empty table gives no rows,
     and all other columns are ignored.
     """
-    spark = docs.sparkSession
-    listed = known_digests(spark, KNOWN_LICENSES if known is None else known).collect()  # as long as the known list
+    digests = known_digests(docs.sparkSession, KNOWN_LICENSES if known is None else known)
+    listed = digests.collect()  # as long as the known list
     names = F.create_map(*(F.lit(value) for row in listed for value in (row.digest, row.license)))
     stems = STEMS if known is None else "(?s)."
-    named = lambda text: F.when(text.rlike(stems), F.try_element_at(names, F.sha2(canonical(text), 256)))
     lines = F.filter(F.split(F.col("text"), r"\r?\n"), lambda line: line.rlike(stems))
-    notices = F.array_sort(F.array_distinct(F.array_compact(F.transform(lines, named))))
+    named = F.transform(lines, lambda line: F.try_element_at(names, F.sha2(canonical(line), 256)))
+    notices = F.array_sort(F.array_distinct(F.array_compact(named)))
+    maybe = F.col("text").rlike(stems)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    return texts.select("id", named(F.col("text")).alias("license"), F.when(F.col("text").rlike(stems), notices).otherwise(F.array().cast("array<string>")).alias("notices"))
+    scanned = texts.select(
+        "id",
+        F.when(maybe, F.sha2(canonical(F.col("text")), 256)).alias("digest"),
+        F.when(maybe, notices).otherwise(F.array().cast("array<string>")).alias("notices"),
+    )
+    return scanned.join(F.broadcast(digests), "digest", "left").select("id", "license", "notices")

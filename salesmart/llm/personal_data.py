@@ -8,6 +8,7 @@ with letters beyond ASCII, for instance.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,8 +16,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import bounded_sample, stored
+from salesmart.llm.common import bounded_sample
 from salesmart.llm.tagger import Tagger, character_classes
+from salesmart.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -48,7 +50,8 @@ def passes_luhn(number: str) -> bool:
 
 
 def is_ip(text: str) -> bool:
-    return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in text.split("."))
+    parts = [part.lstrip("0") or "0" for part in text.split(".")]  # a part may have thousands of leading zeros
+    return all(len(part) <= 3 and int(part) <= 255 for part in parts)
 
 
 def is_card(text: str) -> bool:
@@ -194,6 +197,25 @@ def _read_spans(tags: np.ndarray) -> list[Span]:
     return [(a, int(kinds[a]) - 1, b) for a, b in zip(edges, edges[1:], strict=False) if kinds[a]]
 
 
+class Taken:
+    """Places of a text that spans cover, as disjoint stretches in order."""
+
+    def __init__(self, spans: list[Span]):
+        self.stretches: list[tuple[int, int]] = []
+        for first, _, end in sorted(spans):
+            if self.stretches and first < self.stretches[-1][1]:
+                first, end = self.stretches[-1][0], max(end, self.stretches.pop()[1])
+            self.stretches.append((first, end))
+
+    def take(self, first: int, end: int) -> bool:
+        """Cover a stretch too, unless it touches a covered one."""
+        k = bisect_left(self.stretches, (first, end))
+        free = (k == 0 or self.stretches[k - 1][1] <= first) and (k == len(self.stretches) or end <= self.stretches[k][0])
+        if free:
+            self.stretches.insert(k, (first, end))
+        return free
+
+
 def find_spans(tagger: Tagger | None, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
     """For each whole text the pattern spans, and the spans that the tagger adds.
 
@@ -205,21 +227,28 @@ def find_spans(tagger: Tagger | None, texts: list[str]) -> list[tuple[list[Span]
     found = []
     for text, guesses in zip(texts, tagged_spans(tagger, texts) if tagger else [[]] * len(texts), strict=True):
         base = pattern_spans(text)
-        taken = [(first, end) for first, _, end in base]
-        more = []
+        taken, more = Taken(base), []
         for first, kind, end in guesses:
             if kind:
                 match = shapes[kind].search(text, first, end)
                 span = match.span() if match and checks[kind](match[0]) else None
             else:
                 span = address_around(text, first, end)
-            if span and all(span[1] <= a or b <= span[0] for a, b in taken):
+            if span and taken.take(*span):
                 more.append((span[0], kind, span[1]))
-                taken.append(span)
         found.append((base, more))
     return found
 
 
+def masked_spans(text: str, spans: list[Span]) -> list[Span]:
+    """What to mask: the spans, with each e-mail address as a whole where a pattern found only part of it."""
+    whole = []
+    for first, kind, end in spans:
+        around = None if kind else address_around(text, first, end)
+        whole.append((min(first, around[0]), kind, max(end, around[1])) if around else (first, kind, end))
+    return sorted(whole)
+
+
 def describe_spans(spans: list[Span]) -> str:
     """``kind:start:end`` of spans by start, then kind, joined by commas; in code points, the end exclusive."""
     return ",".join(f"{KINDS[kind]}:{first}:{end}" for first, kind, end in sorted(spans))
@@ -248,7 +277,7 @@ def redacted(tagger: Tagger | None, text: Column) -> Column:
             clean = []
             for text, (base, more) in zip(part, find_spans(tagger, part.fillna("").tolist()), strict=True):
                 kept, free = [], 0
-                for first, kind, end in sorted(base + more):
+                for first, kind, end in masked_spans(text, base + more) if text else []:
                     if first >= free:
                         kept += [text[free:first], f"<{KINDS[kind].upper()}>"]
                     free = max(free, end)

@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import bounded_sample, stored
+from salesmart.llm.common import bounded_sample
+from salesmart.session import stored
 
 #: Groups of byte values whose shares of a text are statistics.
 BYTE_GROUPS = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t", b"\r\n", b".", b",;:", b"!?", b"'\"()[]{}<>", b"|", b"#$%&*+=@\\^_`~/-")

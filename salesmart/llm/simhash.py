@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from salesmart.llm.common import local_components, stored
+from salesmart.llm.common import local_components
 from salesmart.operators.components import connected_components
 from salesmart.llm.golay import LENGTH, nearby_codewords
+from salesmart.session import stored
 
 MOST_BITS = 4
 SEGMENTS = (13, 13, 13, 13, 12)

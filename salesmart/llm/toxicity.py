@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import bounded_sample, stored
+from salesmart.llm.common import bounded_sample
+from salesmart.session import stored
 
 WORD = re.compile(r"\w+")
 
@@ -165,20 +166,23 @@ def fit_toxicity(
     text_col: str = "text",
     most_rows: int = 4000,
     words_per_document: int = 3,
+    most_texts: int = 20_000,
 ) -> ToxicityModel:
     """Fit on labelled documents.
 
-    ``labels`` has the id and a 0/1 label; rows with a NULL id or label are skipped. All labelled documents choose
-    telling words and give the share of toxic documents; the classifier learns from the label model's posteriors of
-    about ``most_rows`` toxic and as many clean ones at most, chosen at random.
-    Without labelled documents the fixed voters decide alone.
+    ``labels`` has the id and a 0/1 label; rows with a NULL id or label are skipped. All labels give the share of toxic
+    documents. About ``most_texts`` toxic and as many clean documents at most, chosen at random, choose telling words,
+    and the classifier learns from the label model's posteriors of about ``most_rows`` of each. So the labelled texts
+    that are read stay bounded, and no other text is moved. Without labelled documents the fixed voters decide alone.
+    Copies of a text count once, and other columns are not read.
     """
     toxic = F.col(label_col).cast("int")
-    known = labels.where(toxic.isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias("label_id"), toxic.alias("toxic"))
+    known = labels.where(toxic.isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias("label_id"), toxic.alias("toxic")).distinct()
     shares = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
+    chosen = bounded_sample(known.where("toxic = 1"), "label_id", most_texts).union(bounded_sample(known.where("toxic = 0"), "label_id", most_texts))
     texts = stored(
         docs.select(F.col(id_col).alias("label_id"), F.col(text_col).cast("string").alias("text"))
-        .join(known, "label_id")
+        .join(F.broadcast(chosen), "label_id")  # an id and a label for each of at most 2 * most_texts documents, or so
         .select("toxic", F.coalesce("text", F.lit("")).alias("text"))
         .dropDuplicates(),  # copies say nothing more about a word
         "toxicity-texts",

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import textwrap
 
 import numpy as np
@@ -127,8 +128,11 @@ def test_personal_data_by_patterns():
     text = "Ask a.b@mail.example.com, host 10.0.0.255 or 10.0.0.256, card 4111 1111 1111 1111, +1 (555) 010-9999."
     spans = personal_data.pattern_spans(text)
     assert [(personal_data.KINDS[kind], text[a:b]) for a, kind, b in spans] == [
-        ("email", "a.b@mail.example.com"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999"),
-    ]  # fmt: off
+        ("email", "a.b@mail.example.com"),
+        ("ip", "10.0.0.255"),
+        ("card", "4111 1111 1111 1111"),
+        ("phone", "+1 (555) 010-9999"),
+    ]
     assert personal_data.pattern_spans("@" * 50_000 + "1" * 50_000) == []
 
 
@@ -158,6 +162,51 @@ def test_tagger_adds_addresses_beyond_ascii(spark, prose):
     assert personal_data.address_around("a@@b.de", 0, 7) is None
 
 
+def plain_spans(text):
+    """The four patterns as they are usually written, with their checks."""
+    found = []
+    email = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
+    address = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
+    card, phone = r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"
+    for kind, pattern in enumerate((email, address, card, phone)):
+        for match in re.finditer(pattern, text):
+            number = re.sub("[^0-9]", "", match[0])
+            luhn = sum(sum(divmod(int(digit) * (1 + k % 2), 10)) for k, digit in enumerate(reversed(number)))
+            good = (
+                kind == 0
+                or kind == 1 and all(int(part) <= 255 for part in match[0].split("."))
+                or kind == 2 and 12 <= len(number) <= 19 and luhn % 10 == 0
+                or kind == 3 and 9 <= len(number) <= 15
+            )
+            if good:
+                found.append((match.start(), kind, match.end()))
+    return sorted(found)
+
+
+def test_patterns_equal_their_plain_versions():
+    chance = random.Random(6)
+    parts = ["a", "@", ".", "-", " ", "+", "(", "1", "25", "0", "4111 1111 1111 1111", "10.0.0.1", "b.de", "ü", "999"]
+    for _ in range(20_000):
+        text = "".join(chance.choices(parts, k=chance.randint(1, 12)))
+        assert personal_data.pattern_spans(text) == plain_spans(text), text
+
+
+def test_very_long_numbers_and_very_many(spark):
+    long_number = "0" * 5000 + ".0.0.1"
+    assert personal_data.pattern_spans(long_number) == [(0, 1, len(long_number))]
+    assert personal_data.pattern_spans("1" * 5000 + ".0.0.1") == []
+    many = "10.0.0.1, call 555 and " * 100_000
+    docs = table(spark, [f"mail ann{k}@example.com or 10.0.0.{k}" for k in range(50)])
+    ((base, more),) = personal_data.find_spans(personal_data.train_tagger(docs), [many])
+    assert len(base) == 100_000
+    assert all(a[2] <= b[0] for a, b in zip(sorted(base + more), sorted(base + more)[1:], strict=False))
+
+
+def test_addresses_are_masked_as_a_whole(spark):
+    docs = table(spark, ["to müller@web.de, or x@example.com.", None])  # made-up addresses
+    assert [row[0] for row in docs.orderBy("doc_id").select(personal_data.redacted(None, F.col("text"))).collect()] == ["to <EMAIL>, or <EMAIL>.", None]
+
+
 def test_toxicity_separates_held_out_documents(spark, prose):
     toxic = [f"{text[:50]} zorblax vexnut {text[50:]}" for text in prose[:100]]  # invented insults
     texts = [*toxic, *prose[100:], *ODD]
