@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import packing, personal_data, quality, simhash, toxicity
-from salesmart.llm.common import held_out, stored
+from salesmart.llm.common import held_out
 from salesmart.llm.queries import END_ID, GOOD_FROM, TOXIC_FROM, table, vocabulary
+from salesmart.session import stored
 
 
 def labelled(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -35,18 +36,23 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group. Rows that repeat an id count once; rows without id stay."""
+    """The document with the smallest id of each group.
+
+    Rows that repeat an id stay if their texts differ; rows without id all stay.
+    """
     groups = simhash.near_duplicates(docs, shingle=4, most_bits=4)
-    first = stored(groups.where("id = component").select(F.col("id").alias("first_id")).distinct(), "first-documents")
-    kept = docs.join(first, F.col("doc_id") == F.col("first_id"), "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
+    first = stored(groups.where("id = component").select("id").distinct(), "first-documents")
+    kept = docs.alias("docs").join(first.alias("first"), F.col("docs.doc_id") == F.col("first.id"), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"]).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with e-mail and IP addresses, card and phone numbers replaced by their kind."""
     tagger = personal_data.train_tagger(docs)
-    text = personal_data.redacted(tagger, F.col("text"))
-    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    masked = docs.withColumn("text", personal_data.redacted(tagger, F.col("text")))
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
