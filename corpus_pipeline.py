@@ -41,9 +41,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows that repeat an id stay if their texts differ; rows without id all stay.
     """
     groups = simhash.near_duplicates(docs, shingle=4, most_bits=4)
-    first = stored(groups.where("id = component").select("id").distinct(), "first-documents")
-    kept = docs.alias("docs").join(first.alias("first"), F.col("docs.doc_id") == F.col("first.id"), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"]).unionByName(docs.where(F.col("doc_id").isNull()))
+    ids = groups.groupBy("id").agg(F.min("component").alias("component"), F.count(F.lit(1)).alias("rows"))
+    first = stored(ids.where("id = component").select("id", "rows"), "first-documents")
+
+    def named_by(ids: DataFrame) -> DataFrame:
+        return docs.alias("docs").join(ids.alias("first"), F.col("docs.doc_id") == F.col("first.id"), "left_semi")
+
+    repeated = first.where("rows > 1")
+    kept = named_by(first)
+    if not repeated.isEmpty():  # else no text needs comparing
+        kept = named_by(first.where("rows = 1")).unionByName(named_by(repeated).dropDuplicates(["doc_id", "text"]))
+    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
