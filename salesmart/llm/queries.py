@@ -131,7 +131,9 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """The three best segmentations of every document: score, pieces, a checksum of the ids, whether they restore it."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        ways = segmentation.best_segmentations(table(spark, folder, "documents"), file.read(), n=3)
+        model = file.read()
+    scores = segmentation.rank_scores(model)
+    ways = segmentation.best_segmentations(table(spark, folder, "documents"), model, n=3, scores=scores)
     return ways.select(F.col("id").alias("doc_id"), "rank", "score", "n_pieces", F.crc32("token_ids").alias("ids_crc32"), "restored")
 
 

@@ -2,17 +2,21 @@
 
 A segmentation's score is the sum of its pieces' scores. Forward Viterbi scores over the lattice of pieces tell exactly
 how well each beginning can be segmented, so an A* search from the end backwards meets whole segmentations in order
-of their scores. Where no piece of the vocabulary runs from one word into the next, the search runs once for each
-distinct word, and the best combinations make up the text.
+of their scores. Where no piece of the vocabulary runs from one word into the next, the forward scores of many distinct
+words are found together, with what the second choice of each costs. Only where that cost is among the least of a text does
+the text's N best need a word's other ways, and only those words are searched backwards.
+
+Byte-pair vocabularies hold merge ranks in place of scores. Since merges are learned from the most frequent on,
+``rank_scores`` turns ranks into log-probabilities by Zipf's law.
 """
 
 from __future__ import annotations
 
 import hashlib
-import heapq
 import re
 from bisect import insort
 from collections.abc import Iterator
+from itertools import batched, chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -24,10 +28,18 @@ from sentencepiece import SentencePieceProcessor
 from salesmart.llm.encoding import Memory, id_bytes
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-#: Text up to the next space mark after something else.
-WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Scored below the worst piece by this much: a character that only bytes or the unknown piece can stand for.
 UNKNOWN_PENALTY = 10.0
+#: Longer words are searched one by one, since the others would wait for them.
+SHORT = 48
+#: Characters searched at the same time, and characters of text whose words are looked up together.
+SEARCHED, TOGETHER = 1 << 15, 1 << 22
+#: Flattens the beginning of Zipf's law.
+RANK_SHIFT = 100
+#: Words remembered between texts.
+REMEMBERED = 600_000
+#: More than any code point.
+CODES = 1 << 21
 
 _SEGMENTERS: dict[tuple, Segmenter] = {}
 
@@ -40,24 +52,72 @@ class Way(NamedTuple):
     pieces: int
 
 
+class Beginnings:
+    """All beginnings of pieces as a tree in arrays, so that many places of a text are looked up at once."""
+
+    def __init__(self, pieces: dict[str, int]):
+        numbers = {"": 0}
+        steps = {}
+        for text in pieces:
+            for end in range(1, len(text) + 1):
+                if text[:end] not in numbers:
+                    steps[numbers[text[: end - 1]] * CODES + ord(text[end - 1])] = numbers[text[:end]] = len(numbers)
+        self.steps = np.array(sorted(steps), dtype=np.int64)
+        self.next = np.array([steps[step] for step in self.steps.tolist()])
+        self.piece = np.array([pieces.get(text, -1) for text in numbers], dtype=np.int32)
+        self.longest = max(map(len, pieces))
+
+    def pieces_before(self, codes: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For words of one length, by place, length and word: the piece that ends there and its score, or minus infinity."""
+        size, many = codes.shape
+        longest = min(size, self.longest)
+        found = np.zeros((size + 1) * longest * many, dtype=np.int32)
+        gains = np.full(len(found), -np.inf)
+        codes = np.append(codes.ravel(), np.zeros(many, dtype=np.int64))  # no piece holds the character 0
+        starts, at = np.arange(size * many), np.zeros(size * many, dtype=np.int64)
+        for length in range(1, longest + 1):
+            step = at * CODES + codes[starts + (length - 1) * many]
+            place = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            known = np.flatnonzero(self.steps[place] == step)
+            starts, at = starts[known], self.next[place[known]]
+            piece = self.piece[at]
+            whole = np.flatnonzero(piece >= 0)
+            start, word = np.divmod(starts[whole], many)
+            place = ((start + length) * longest + length - 1) * many + word
+            found[place] = piece[whole]
+            gains[place] = scores[piece[whole]]
+        return found.reshape(size + 1, longest, many), gains.reshape(size + 1, longest, many)
+
+
 class Segmenter:
-    """Segments texts into pieces of one vocabulary, ``n`` ways each."""
+    """Segments texts into pieces of one vocabulary, ``n`` ways each; ``scores`` by piece replace the vocabulary's own."""
 
-    def __init__(self, model: bytes, n: int):
+    def __init__(self, model: bytes, n: int, scores: np.ndarray | None = None):
         self.processor, self.n = SentencePieceProcessor(model_proto=model), n
         size = self.processor.get_piece_size()
         special = lambda k: any(f(k) for f in (self.processor.is_byte, self.processor.is_control, self.processor.is_unknown, self.processor.is_unused))
+        self.scores = np.array([self.processor.get_score(k) for k in range(size)]) if scores is None else scores
         self.texts = self.processor.id_to_piece(list(range(size)))
-        self.pieces = {text: (self.processor.get_score(k), id_bytes([k]), 1) for k, text in enumerate(self.texts) if not special(k)}
+        numbers = {text: k for k, text in enumerate(self.texts) if not special(k)}
+        self.pieces = {text: (float(self.scores[k]), id_bytes([k]), 1) for text, k in numbers.items()}
         self.bytes = {int(text[3:5], 16): k for k, text in enumerate(self.texts) if self.processor.is_byte(k)}
         self.spelled = [text.replace(SPACE, " ").encode() for text in self.texts]
         for value, k in self.bytes.items():
             self.spelled[k] = bytes([value])
+        self.tree = Beginnings(numbers)
         #: Every beginning of a piece: the piece if it is one itself, else None.
         self.beginnings = dict.fromkeys(text[:end] for text in self.pieces for end in range(1, len(text))) | self.pieces
         self.worst = min(score for score, _, _ in self.pieces.values()) - UNKNOWN_PENALTY
         self.crosses_words = any(SPACE in text.lstrip(SPACE) for text in self.pieces)
-        self.words = Memory(self.word, 300_000)
+        listed = lambda characters: "".join(map(re.escape, sorted(characters)))
+        self.short = re.compile(f"[{listed(text for text in self.pieces if len(text) == 1)}]{{1,{SHORT}}}")
+        #: Words seen, and for each by number: ids of the best way, its score, what the second choice costs.
+        self.numbers: dict[str, int] = {}
+        self.best_ids: list[bytes] = []
+        self.best = self.cost = np.zeros(0)
+        self.choices = Memory(self.search, REMEMBERED // 10)
+        #: Text up to the next space mark after something else, or up to a character that no piece holds.
+        self.words = re.compile(f"{SPACE}*[{listed(set(''.join(self.pieces)) - {SPACE})}]+|{SPACE}+|.", re.DOTALL)
 
     def fallback(self, character: str) -> tuple[float, bytes, int]:
         """Bytes of a character that is no piece, or the unknown piece in a vocabulary without bytes."""
@@ -65,7 +125,7 @@ class Segmenter:
         return self.worst, id_bytes(ids), len(ids)
 
     def search(self, text: str) -> list[Way]:
-        """The ``n`` best ways for a word or text, best first."""
+        """The ``n`` best ways for a word or text of any length and any characters, best first."""
         size, find = len(text), self.beginnings.get
         best = [0.0] + [-np.inf] * size
         into: list[list[tuple]] = [[] for _ in best]
@@ -108,42 +168,91 @@ class Segmenter:
                 insort(opened, (cost, start, count, piece[0] + done, (piece, after)))
         return found
 
-    def word(self, text: str) -> tuple[float, bytes, int, float, list[Way]]:
-        """The best way for a word, what its second choice costs, and all its ways."""
-        ways = self.search(text)
-        return *ways[0], ways[0].score - ways[1].score if len(ways) > 1 else np.inf, ways
+    def score_short(self, words: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """Best way, its score and the second choice's score of many words of one length whose characters are all pieces."""
+        many, size = len(words), len(words[0])
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64).reshape(many, size).T
+        pieces, gains = self.tree.pieces_before(codes, self.scores)
+        best, second = np.zeros((size + 1, many)), np.full((size + 1, many), -np.inf)
+        lengths, each = np.zeros((size + 1, many), dtype=np.int64), np.arange(many)
+        for k in range(1, size + 1):
+            back = min(k, self.tree.longest)
+            gain = gains[k, :back][::-1]  # longest piece first
+            total = best[k - back : k] + gain
+            chosen = total.argmax(axis=0)
+            best[k], lengths[k] = total[chosen, each], back - chosen
+            total[chosen, each] = -np.inf
+            second[k] = np.maximum(total.max(axis=0), (second[k - back : k] + gain).max(axis=0))
+        place, path = np.full(many, size), []
+        while place.any():
+            length = lengths[place, each]
+            path.append(np.where(place > 0, pieces[place, length - 1, each], -1))
+            place = place - length
+        path = np.column_stack(path[::-1])
+        used = path >= 0
+        ids, ends = path[used].astype("<u4").tobytes(), (4 * used.sum(axis=1).cumsum()).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)], best[size], second[size]
+
+    def remember(self, words: dict[str, None]) -> None:
+        """Score the words that aren't known yet; all others are forgotten once there are too many."""
+        new = [word for word in words if word not in self.numbers]
+        if len(self.numbers) + len(new) > REMEMBERED:
+            self.numbers, self.best_ids, self.best, self.cost, new = {}, [], np.zeros(0), np.zeros(0), list(words)
+        best, second = [self.best], []
+        add = lambda part: self.numbers.update(zip(part, range(len(self.numbers), len(self.numbers) + len(part)), strict=True))
+        for size, alike in groupby(sorted(filter(self.short.fullmatch, new), key=len), len):
+            for part in batched(alike, max(1, SEARCHED // size)):
+                ids, first, other = self.score_short(part)
+                add(part)
+                self.best_ids += ids
+                best.append(first)
+                second.append(first - other)
+        for word in new:
+            if word not in self.numbers:
+                ways = self.search(word)
+                add([word])
+                self.best_ids.append(ways[0].ids)
+                best.append([ways[0].score])
+                second.append([ways[0].score - ways[1].score if len(ways) > 1 else np.inf])
+        self.best, self.cost = np.concatenate(best), np.concatenate([self.cost, *second])
 
-    def combine(self, words: list[tuple]) -> list[Way]:
-        """The ``n`` best ways for words in a row, each as ``word`` describes it.
+    def segment_all(self, texts: list[str]) -> Iterator[list[Way]]:
+        """The ``n`` best ways for each whole text, best first; fewer if there are no more.
 
         A way among the n best departs from the best only in the n - 1 words whose second choice costs least.
         """
-        if not words:
-            return [Way(0.0, b"", 0)]
-        scores, ids, numbers, costs, parts = zip(*words, strict=True)
-        score, pieces = sum(scores), sum(numbers)
-        changes: list[tuple[float, tuple]] = [(0.0, ())]
-        for k in sorted(heapq.nsmallest(self.n - 1, range(len(costs)), key=costs.__getitem__)):
-            first = parts[k][0].score
-            more = [(cost + first - way.score, (*made, (k, m)) if m else made) for cost, made in changes for m, way in enumerate(parts[k])]
-            changes = sorted(more)[: self.n]
-        found = []
-        for cost, made in changes:
-            own, number = ids, pieces
-            if made:
-                own = list(ids)
-                for k, m in made:
-                    own[k] = parts[k][m].ids
-                    number += parts[k][m].pieces - parts[k][0].pieces
-            found.append(Way(score - cost, b"".join(own), number))
-        return found
+        normal = map(self.processor.normalize, texts)
+        if self.crosses_words:
+            yield from map(self.search, normal)
+            return
+        split = list(map(self.words.findall, normal))
+        self.remember(dict.fromkeys(chain.from_iterable(split)))
+        for words in split:
+            own = list(map(self.numbers.__getitem__, words))
+            parts = list(map(self.best_ids.__getitem__, own))
+            own = np.array(own, dtype=np.int64)
+            changes: list[tuple[float, tuple]] = [(0.0, ())]
+            for k in sorted(np.argsort(self.cost[own], kind="stable")[: self.n - 1].tolist()):
+                ways = self.choices[words[k]]
+                parts[k] = ways[0].ids
+                more = [
+                    (lost + ways[0].score - way.score, (*made, (k, way.ids)) if m else made)
+                    for lost, made in changes
+                    for m, way in enumerate(ways)
+                ]
+                changes = sorted(more)[: self.n]
+            total, found = float(self.best[own].sum()), []
+            for lost, made in changes:
+                changed = list(parts)
+                for k, ids in made:
+                    changed[k] = ids
+                whole = b"".join(changed)
+                found.append(Way(total - lost, whole, len(whole) // 4))
+            yield found
 
     def segment(self, text: str) -> list[Way]:
-        """The ``n`` best ways for a whole text, best first; fewer if there are no more."""
-        text = self.processor.normalize(text)
-        if self.crosses_words:
-            return self.search(text)
-        return self.combine(list(map(self.words.__getitem__, WORDS.findall(text))))
+        """The ``n`` best ways for one whole text."""
+        return next(self.segment_all([text]))
 
     def decode(self, ids: bytes) -> str:
         """The text of token ids: byte pieces make up characters, space marks are spaces, the first is dropped."""
@@ -151,20 +260,46 @@ class Segmenter:
         return b"".join(map(self.spelled.__getitem__, numbers)).decode("utf-8", "replace").removeprefix(" ")
 
 
-def segmenter(model: bytes, n: int) -> Segmenter:
-    """The segmenter of this Python process; it keeps its words between tasks."""
-    key = (hashlib.sha256(model).digest(), n)
+def segmenter(model: bytes, n: int, scores: np.ndarray | None = None) -> Segmenter:
+    """The segmenter of this Python process, made once."""
+    key = (hashlib.sha256(model + (b"" if scores is None else scores.tobytes())).digest(), n)
     if key not in _SEGMENTERS:
-        _SEGMENTERS[key] = Segmenter(model, n)
+        _SEGMENTERS[key] = Segmenter(model, n, scores)
     return _SEGMENTERS[key]
 
 
-def best_segmentations(docs: DataFrame, model: bytes, n: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
+    """Ids and texts of rows, about ``TOGETHER`` characters at a time; NULL texts are empty."""
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            ids.append(key)
+            texts.append(text.as_py() or "")
+            size += len(texts[-1])
+            if size >= TOGETHER:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts
+
+
+def rank_scores(model: bytes) -> np.ndarray:
+    """Log-probability of every piece of a byte-pair vocabulary: the r-th merge is used in proportion to 1 / (r + 100)."""
+    processor = SentencePieceProcessor(model_proto=model)
+    given = np.array([processor.get_score(k) for k in range(processor.get_piece_size())])
+    weights = 1 / (np.argsort(np.argsort(-given, kind="stable")) + RANK_SHIFT)
+    return np.log(weights / weights.sum())
+
+
+def best_segmentations(
+    docs: DataFrame, model: bytes, n: int = 3, scores: np.ndarray | None = None, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """The ``n`` best segmentations of every whole text: (id, rank, score, n_pieces, token_ids, restored).
 
-    ``model`` is the content of a SentencePiece model file. ``token_ids`` are unsigned little-endian 32-bit numbers, and
-    ``restored`` tells whether they decode to the text itself; they don't where the vocabulary's own normalisation
-    changes it. Equal scores rank in a fixed order.
+    ``model`` is the content of a SentencePiece model file; ``scores`` replace its own, as ``rank_scores`` gives them for
+    byte-pair vocabularies. ``token_ids`` are unsigned little-endian 32-bit numbers, and ``restored`` tells whether they
+    decode to the text itself; they don't where the vocabulary's own normalisation changes it. Equal scores rank in a
+    fixed order.
 
     NULL and empty texts have one segmentation without pieces. Repeated rows and NULL ids give rows of their own,
     an empty table gives no rows, and all other columns are ignored.
@@ -174,13 +309,12 @@ def best_segmentations(docs: DataFrame, model: bytes, n: int = 3, id_col: str =
     names = [column.split()[0] for column in columns.split(", ")]
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = segmenter(model, n)
+        own = segmenter(model, n, scores)
         rows, size = [], 0
         pack = lambda: pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                text = text.as_py() or ""
-                for rank, way in enumerate(own.segment(text) if text else [Way(0.0, b"", 0)], 1):
+        for ids, texts in text_groups(batches):
+            for doc_id, text, ways in zip(ids, texts, own.segment_all(texts), strict=True):
+                for rank, way in enumerate(ways, 1):
                     rows.append((doc_id, rank, way.score, way.pieces, way.ids, own.decode(way.ids) == text))
                     size += len(way.ids)
                 if size >= 1 << 23:

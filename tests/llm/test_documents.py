@@ -302,6 +302,25 @@ def test_best_segmentations_match_all_segmentations(model, text):
     assert {segmenter.decode(way.ids) for way in ways} == {text}
 
 
+def test_words_scored_together_equal_words_searched_alone(model, prose):
+    segmenter = segmentation.Segmenter(model, 4, segmentation.rank_scores(model))
+    text = " ".join(prose[:20]) + " Unbelievably\nZweitausend  r\u00e9sum\u00e9 \u2603 x\0y " + "ab" * 40
+    segmenter.remember(dict.fromkeys(segmenter.words.findall(segmenter.processor.normalize(text))))
+    for word, number in segmenter.numbers.items():
+        ways = segmenter.search(word)
+        second = ways[0].score - ways[1].score if len(ways) > 1 else np.inf
+        assert (segmenter.best[number], segmenter.cost[number]) == pytest.approx((ways[0].score, second))
+        assert segmenter.best_ids[number] in {way.ids for way in ways if way.score == pytest.approx(ways[0].score)}
+    assert {segmenter.decode(way.ids) for way in segmenter.segment(text)} == {text}
+
+
+def test_rank_scores_prefer_the_encoding_of_the_library(model):
+    segmenter = segmentation.Segmenter(model, 1, segmentation.rank_scores(model))
+    assert np.exp(segmenter.scores).sum() == pytest.approx(1)
+    words = "the people of this country have given their time to public works".split()
+    assert [segmenter.segment(word)[0].ids for word in words] == [id_bytes(ids) for ids in segmenter.processor.encode(words)]
+
+
 def test_segmentations_of_odd_texts_restore_them(spark, odd, model):
     rows = segmentation.best_segmentations(odd, model, n=2).collect()
     assert all(row.restored for row in rows)
