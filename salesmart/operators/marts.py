@@ -17,6 +17,8 @@ Definitions shared by all marts:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from salesmart.functions.money import MONEY_TYPE, exact_mean
 from salesmart.operators.keys import attach
 from salesmart.operators.star import Star
 from salesmart.schemas import MART_SELLERS_COLUMNS, MART_TABLE_TYPES
+from salesmart.session import stored
 
 
 def _conform(df: DataFrame, mart: str) -> DataFrame:
@@ -59,6 +62,12 @@ def fact_sums(fact: DataFrame, mart: str) -> DataFrame:
     return _amount_totals(dated, MART_KEYS[mart])
 
 
+def stored_sums(fact: DataFrame) -> dict[str, DataFrame]:
+    """The sums behind every mart, stored, so that whatever follows from them reads the facts no more."""
+    with ThreadPoolExecutor(max_workers=len(MART_KEYS)) as pool:
+        return dict(zip(MART_KEYS, pool.map(lambda mart: stored(fact_sums(fact, mart), f"sums-of-{mart}"), MART_KEYS), strict=True))
+
+
 def merge_sums(first: DataFrame, second: DataFrame, mart: str) -> DataFrame:
     """The sums of all facts from those of two parts; a part's missing sum adds nothing."""
     keys = MART_KEYS[mart]

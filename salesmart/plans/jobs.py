@@ -17,6 +17,7 @@ from salesmart.operators import audit
 from salesmart.operators.incremental import BATCH, append_deliveries
 from salesmart.operators.keys import UNKNOWN_SIZE, Keyed
 from salesmart.operators.marts import build_marts as mart_frames
+from salesmart.operators.marts import stored_sums
 from salesmart.operators.star import Star, build_star
 from salesmart.plans.context import Warehouse, warehouse
 from salesmart.schemas import MART_REVENUE_COLUMN, MART_TABLE_TYPES, STAR_TABLE_TYPES, STAR_WRITE_ORDER
@@ -97,19 +98,24 @@ def stored_row_counts(spark: SparkSession, target: str, tables: list[str]) -> Da
 
 
 def run_warehouse_job(
-    spark: SparkSession, raw: DataFrame, target: str, mode: str = "errorifexists", star: Star | None = None
+    spark: SparkSession,
+    raw: DataFrame,
+    target: str,
+    mode: str = "errorifexists",
+    star: Star | None = None,
+    sums: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Load the star and then the marts from typed sale records, and report every written table.
 
     The star's keys are audited before anything is written; the fourteen tables are then written as
     one unit, so a failing step leaves no partial output. A star already built from ``raw`` in this
-    session may be passed in to avoid building it again.
+    session may be passed in to avoid building it again, and so may the ``sums`` behind its marts.
     """
     star = build_star(clean_sales(raw)) if star is None else star
     tables = star.frames()
     assert_keys_valid(tables)
     typed = {t: storage.conform(tables[t], STAR_TABLE_TYPES[t]) for t in STAR_WRITE_ORDER}
-    marts = mart_frames(star)
+    marts = mart_frames(star, stored_sums(star["fact_sales"]) if sums is None else sums)
     typed |= {m: storage.sorted_by_grain(storage.conform(df, MART_TABLE_TYPES[m]), storage.MART_GRAIN[m]) for m, df in marts.items()}
     order = STAR_WRITE_ORDER + list(marts)
     storage.write_table_set(spark, typed, target, mode, order=order)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.cleaning import clean_sales
 from salesmart.operators.keys import UNKNOWN_SIZE, Keyed, digest_pair, sized
-from salesmart.operators.marts import MART_KEYS, build_marts, fact_sums, merge_sums
+from salesmart.operators.marts import MART_KEYS, build_marts, fact_sums, merge_sums, stored_sums
 from salesmart.operators.star import (
     DIGEST,
     DIMENSIONS,
@@ -25,7 +25,6 @@ from salesmart.operators.star import (
 from salesmart.plans.context import warehouse
 from salesmart.plans.incremental_jobs import append_csv_batches
 from salesmart.plans.jobs import delivery_audit, run_warehouse_job, stored_row_counts
-from salesmart.plans.jobs import stored as stored_warehouse
 from salesmart.schemas import MART_GRAIN, MART_REVENUE_COLUMN, MART_TABLE_TYPES, STAR_TABLE_TYPES, STAR_WRITE_ORDER
 from salesmart.session import scratch_folder, stored
 from salesmart.sources import storage
@@ -45,10 +44,13 @@ def _typed_marts(marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {m: storage.sorted_by_grain(storage.conform(df, MART_TABLE_TYPES[m]), MART_GRAIN[m]) for m, df in marts.items()}
 
 
-def prepare_updates(spark: SparkSession, target: str, files: DataFrame) -> None:
-    """Add to a stored warehouse what updates need: the sums behind its marts and the names of its ``files``."""
+def prepare_updates(spark: SparkSession, target: str, files: DataFrame, sums: dict[str, DataFrame] | None = None) -> None:
+    """Add to a stored warehouse what updates need: the sums behind its marts and the names of its ``files``.
+
+    Sums that the caller has already are taken from ``sums``.
+    """
     fact = storage.read_tables(spark, target, ["fact_sales"])["fact_sales"]
-    tables = {SUMS[mart]: fact_sums(fact, mart) for mart in MART_KEYS}
+    tables = {SUMS[mart]: sums[mart] if sums else fact_sums(fact, mart) for mart in MART_KEYS}
     tables[LOADED_FILES] = files.select("file_name").distinct()
     storage.write_table_set(spark, tables, target)
 
@@ -97,10 +99,12 @@ def compare_marts(before: dict[str, DataFrame], after: dict[str, DataFrame]) ->
 def update_marts_from_append(spark: SparkSession, folder: str) -> DataFrame:
     """Store the warehouse of the typed history, load the CSV deliveries into it, and compare its marts with those before."""
     wh, target = warehouse(spark, folder), scratch_folder(spark, "updated-warehouse")
-    run_warehouse_job(spark, wh.raw, target, star=wh.star)
-    prepare_updates(spark, target, wh.raw.select(F.col("source_file").alias("file_name")))
+    sums = stored_sums(wh.star["fact_sales"])
+    run_warehouse_job(spark, wh.raw, target, star=wh.star, sums=sums)
+    prepare_updates(spark, target, wh.raw.select(F.col("source_file").alias("file_name")), sums)
+    before = {mart: stored(table, f"{mart}-before") for mart, table in storage.read_tables(spark, target, list(MART_TABLE_TYPES)).items()}
     load_deliveries(spark, target, read_csv_files(spark, folder))
-    return compare_marts(stored_warehouse(spark, folder).mart_tables(), storage.read_tables(spark, target, list(MART_TABLE_TYPES)))
+    return compare_marts(before, storage.read_tables(spark, target, list(MART_TABLE_TYPES)))
 
 
 def _named_members(records: DataFrame) -> DataFrame:

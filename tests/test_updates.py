@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.functions.cleaning import clean_sales
+from salesmart.operators import marts
 from salesmart.operators.keys import UNKNOWN_SIZE, Keyed
-from salesmart.operators.marts import build_marts
+from salesmart.operators.marts import MART_KEYS, build_marts, fact_sums
 from salesmart.operators.star import Star
 from salesmart.plans import updates
 from salesmart.plans.context import warehouse
@@ -72,6 +73,25 @@ def test_withdrawn_deliveries_leave_no_trace(spark, workdir, monkeypatch):
     without_keys = lambda target, mart: rows(storage.read_tables(spark, target, [mart])[mart].drop("product_id", "customer_id", "store_id", "supplier_id"))
     for mart in MART_TABLE_TYPES:
         assert without_keys(workdir, mart) == without_keys(f"{workdir}/anew", mart)
-    marts = stored_marts(spark, workdir)
+    found = stored_marts(spark, workdir)
     updates.withdraw(spark, workdir, cleaned.limit(0), cleaned)
-    assert stored_marts(spark, workdir) == marts
+    assert stored_marts(spark, workdir) == found
+
+
+@pytest.fixture
+def summed(monkeypatch):
+    """The marts for which facts are aggregated, once for each time."""
+    found = []
+
+    def noted(fact, mart):
+        found.append(mart)
+        return fact_sums(fact, mart)
+
+    for module in (marts, updates):
+        monkeypatch.setattr(module, "fact_sums", noted)
+    return found
+
+
+def test_update_aggregates_earlier_and_new_facts_once_each(spark, data_root, summed):
+    updates.update_marts_from_append(spark, f"{data_root}/sf0.001").collect()
+    assert sorted(summed) == sorted([*MART_KEYS] * 2)
