@@ -154,9 +154,10 @@ def withdraw(spark: SparkSession, target: str, withdrawn: DataFrame, remaining:
         left.tables[table] = Keyed(star[table].join(keys, dim.key, "left_anti"), 0, UNKNOWN_SIZE)
     facts = stored(star["fact_sales"].join(withdrawn_facts(star, withdrawn), "sale_id", "left_anti"), "remaining-facts")
     left.tables["fact_sales"] = Keyed(facts, 0, UNKNOWN_SIZE)
-    tables = {t: storage.conform(left[t], STAR_TABLE_TYPES[t]) for t in STAR_WRITE_ORDER} | _typed_marts(build_marts(left))
+    sums = stored_sums(facts)
+    tables = {t: storage.conform(left[t], STAR_TABLE_TYPES[t]) for t in STAR_WRITE_ORDER} | _typed_marts(build_marts(left, sums))
     if storage.path_exists(spark, storage.table_location(target, LOADED_FILES)):
-        tables |= {SUMS[mart]: fact_sums(facts, mart) for mart in MART_KEYS}
+        tables |= {SUMS[mart]: table for mart, table in sums.items()}
         files = storage.read_tables(spark, target, [LOADED_FILES])[LOADED_FILES]
         name = F.col("source_file").alias("file_name")
         dropped = withdrawn.select(name).distinct().join(remaining.select(name).distinct(), "file_name", "left_anti")

@@ -95,3 +95,13 @@ def summed(monkeypatch):
 def test_update_aggregates_earlier_and_new_facts_once_each(spark, data_root, summed):
     updates.update_marts_from_append(spark, f"{data_root}/sf0.001").collect()
     assert sorted(summed) == sorted([*MART_KEYS] * 2)
+
+
+def test_withdrawal_aggregates_remaining_facts_once(spark, workdir, summed):
+    raw = sales_frame(spark, [{"source_file": "a"}, {"source_file": "b"}])
+    run_warehouse_job(spark, raw, workdir)
+    updates.prepare_updates(spark, workdir, raw.select(F.col("source_file").alias("file_name")))
+    summed.clear()
+    cleaned = clean_sales(raw)
+    updates.withdraw(spark, workdir, cleaned.where("source_file = 'b'"), cleaned.where("source_file = 'a'"))
+    assert sorted(summed) == sorted(MART_KEYS)
