@@ -9,6 +9,9 @@ deliveries a micro-batch changed are written, one folder per micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +20,23 @@ from salesmart.functions.cleaning import amount, parse_us_date
 from salesmart.functions.money import MONEY_TYPE, exact_mean
 
 EPOCH = "epoch"
+#: Most state partitions of a stream. Every micro-batch opens and commits each of them, however few totals it holds.
+STATE_PARTITIONS = 12
+
+
+@contextmanager
+def few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Streams started meanwhile keep their totals in few partitions, not in as many as a large shuffle needs.
+
+    A stream takes over the session's settings when it starts, and its checkpoint holds their number from then on.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
 
 
 def monthly_totals(records: DataFrame) -> DataFrame:
@@ -80,14 +100,15 @@ def start_delivery_counts_stream(
             .parquet(target)
         )
 
-    return (
+    writer = (
         delivery_counts(records)
         .writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    with few_state_partitions(records.sparkSession):
+        return writer.start()
 
 
 def read_delivery_counts(spark: SparkSession, target: str, delivery_log: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Streaming jobs over delivery files landed by the test, including a restart from the checkpoint."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesmart.functions.cleaning import clean_sales
@@ -71,6 +73,19 @@ def test_delivery_count_stream(spark, workdir):
     assert spark.read.parquet(f"{workdir}/counts").select(F.max("epoch")).first()[0] >= 2
 
 
+@pytest.mark.parametrize("start", [start_delivery_counts_stream])
+def test_few_state_partitions_hold_the_totals(spark, workdir, start):
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "40")
+    try:
+        _run(spark, workdir, lambda s, c: start(s, f"{workdir}/out", c))
+        assert spark.conf.get(setting) == "40"
+    finally:
+        spark.conf.set(setting, usual)
+    assert len([n for n in os.listdir(f"{workdir}/checkpoint/state/0") if n.isdigit()]) == 12
+
+
 def test_second_stream_into_one_store_loads_all_its_records(spark, workdir):
     for name, frame in zip("ab", _deliveries(spark), strict=False):
         frame.coalesce(1).write.parquet(f"{workdir}/{name}")
