@@ -71,14 +71,15 @@ def start_mart_date_stream(records: DataFrame, target: str, checkpoint: str, tri
     def publish(totals: DataFrame, epoch: int) -> None:
         mart_from_totals(totals).write.mode("overwrite").parquet(target)
 
-    return (
+    writer = (
         monthly_totals(records)
         .writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    with few_state_partitions(records.sparkSession):
+        return writer.start()
 
 
 def delivery_counts(records: DataFrame) -> DataFrame:

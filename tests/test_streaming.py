@@ -73,7 +73,7 @@ def test_delivery_count_stream(spark, workdir):
     assert spark.read.parquet(f"{workdir}/counts").select(F.max("epoch")).first()[0] >= 2
 
 
-@pytest.mark.parametrize("start", [start_delivery_counts_stream])
+@pytest.mark.parametrize("start", [start_delivery_counts_stream, start_mart_date_stream])
 def test_few_state_partitions_hold_the_totals(spark, workdir, start):
     setting = "spark.sql.shuffle.partitions"
     usual = spark.conf.get(setting)
