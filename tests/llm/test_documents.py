@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salesmart.llm import licenses, packing, personal_data, quality, segmentation, simhash, token_counts, toxicity
-from salesmart.llm.encoding import id_bytes, read_vocabulary
+from salesmart.llm.encoding import WordEncoder, id_bytes, read_vocabulary
 from salesmart.llm.golay import nearby_codewords
 from salesmart.session import scratch_folder
 
@@ -76,6 +76,17 @@ def test_packing_keeps_every_token_once(spark, odd):
     assert packing.pack_documents(odd.limit(0), text, 2).count() == 0
 
 
+def test_plain_words_go_straight_to_the_model(monkeypatch):
+    text = "Über (Amber), über fjord; señor's ça___ H\u0331 don't birch2 東京 oak<| Oak"  # made up, with a mark that joins h only
+    encoder, whole = WordEncoder(vocabulary("word_bpe_49k.json"), id_bytes), []
+    library_ids = encoder.ids
+    monkeypatch.setattr(encoder, "ids", lambda word: whole.append(word) or library_ids(word))
+    for part in (text, text.replace("H\u0331", "").replace("<|", "")):
+        assert b"".join(encoder.parts(part)) == id_bytes(library_ids(part))
+    assert {"über", "fjord;", "ça___", "oak"}.isdisjoint(whole)
+    assert {"señor's", "don't", "birch2", "東京", "H\u0331", "oak<|"} <= set(whole)
+
+
 @pytest.mark.parametrize("tokens", [1, 85, 86, 255, 256, 257, 5000])
 def test_cut_lengths_add_up(tokens):
     assert sum(packing.cut_lengths(tokens, 256)) == tokens
