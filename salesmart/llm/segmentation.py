@@ -15,8 +15,8 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import insort
-from collections.abc import Iterator
-from itertools import batched, chain, groupby
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, groupby, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -36,8 +36,8 @@ SHORT = 48
 SEARCHED, TOGETHER = 1 << 15, 1 << 22
 #: Flattens the beginning of Zipf's law.
 RANK_SHIFT = 100
-#: Words remembered between texts.
-REMEMBERED = 600_000
+#: Words remembered between texts; those of the texts looked up together come on top.
+REMEMBERED = 500_000
 #: More than any code point.
 CODES = 1 << 21
 
@@ -89,6 +89,52 @@ class Beginnings:
         return found.reshape(size + 1, longest, many), gains.reshape(size + 1, longest, many)
 
 
+class Runs:
+    """Many short arrays, stored one after another so that numpy joins any of them by number."""
+
+    def __init__(self, kind: str, runs: Iterable[bytes] = ()):
+        self.data = np.zeros(0, dtype=kind)
+        self.starts = self.sizes = np.zeros(0, dtype=np.int64)
+        runs = list(runs)
+        self.add(np.frombuffer(b"".join(runs), kind), np.array([len(run) for run in runs], dtype=np.int64) // self.data.itemsize)
+
+    def add(self, data: np.ndarray, sizes: np.ndarray, numbers: np.ndarray | None = None) -> None:
+        """Add runs of these sizes; ``numbers`` tells their places, each used once, if they aren't in order."""
+        starts = len(self.data) + sizes.cumsum() - sizes
+        if numbers is not None:
+            order = np.argsort(numbers)
+            starts, sizes = starts[order], sizes[order]
+        self.data = np.concatenate([self.data, data])
+        self.starts, self.sizes = np.concatenate([self.starts, starts]), np.concatenate([self.sizes, sizes])
+
+    def __getitem__(self, number: int) -> bytes:
+        return self.data[self.starts[number] :][: self.sizes[number]].tobytes()
+
+    def joined(self, numbers: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """These runs one after another, and the byte where each ends."""
+        sizes = self.sizes[numbers]
+        ends = sizes.cumsum()
+        places = np.repeat(self.starts[numbers] - ends + sizes, sizes)
+        places += np.arange(len(places))
+        return self.data[places].tobytes(), ends * self.data.itemsize
+
+
+class WordNumbers(dict):
+    """Numbers of the words in the text after a space mark up to the next: one, or more around characters that no piece holds."""
+
+    def __init__(self, find: re.Pattern, numbers: dict[str, int]):
+        self.find, self.numbers = find.findall, numbers
+
+    def __missing__(self, rest: str) -> tuple[int, ...]:
+        numbers, words = self.numbers, self.find(SPACE + rest)
+        if len(words) == 1:
+            found = (numbers.setdefault(words[0], len(numbers)),)
+        else:
+            found = tuple([numbers.setdefault(word, len(numbers)) for word in words])
+        self[rest] = found
+        return found
+
+
 class Segmenter:
     """Segments texts into pieces of one vocabulary, ``n`` ways each; ``scores`` by piece replace the vocabulary's own."""
 
@@ -101,9 +147,10 @@ class Segmenter:
         numbers = {text: k for k, text in enumerate(self.texts) if not special(k)}
         self.pieces = {text: (float(self.scores[k]), id_bytes([k]), 1) for text, k in numbers.items()}
         self.bytes = {int(text[3:5], 16): k for k, text in enumerate(self.texts) if self.processor.is_byte(k)}
-        self.spelled = [text.replace(SPACE, " ").encode() for text in self.texts]
+        spelled = [text.replace(SPACE, " ").encode() for text in self.texts]
         for value, k in self.bytes.items():
-            self.spelled[k] = bytes([value])
+            spelled[k] = bytes([value])
+        self.spelled = Runs("u1", spelled)
         self.tree = Beginnings(numbers)
         #: Every beginning of a piece: the piece if it is one itself, else None.
         self.beginnings = dict.fromkeys(text[:end] for text in self.pieces for end in range(1, len(text))) | self.pieces
@@ -111,13 +158,18 @@ class Segmenter:
         self.crosses_words = any(SPACE in text.lstrip(SPACE) for text in self.pieces)
         listed = lambda characters: "".join(map(re.escape, sorted(characters)))
         self.short = re.compile(f"[{listed(text for text in self.pieces if len(text) == 1)}]{{1,{SHORT}}}")
-        #: Words seen, and for each by number: ids of the best way, its score, what the second choice costs.
-        self.numbers: dict[str, int] = {}
-        self.best_ids: list[bytes] = []
-        self.best = self.cost = np.zeros(0)
         self.choices = Memory(self.search, REMEMBERED // 10)
         #: Text up to the next space mark after something else, or up to a character that no piece holds.
         self.words = re.compile(f"{SPACE}*[{listed(set(''.join(self.pieces)) - {SPACE})}]+|{SPACE}+|.", re.DOTALL)
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without any known words."""
+        #: Words seen, and for each by number: ids of the best way, its score, what the second choice costs.
+        self.numbers: dict[str, int] = {}
+        self.best_ids = Runs("<u4")
+        self.best = self.cost = np.zeros(0)
+        self.after_mark = WordNumbers(self.words, self.numbers)
 
     def fallback(self, character: str) -> tuple[float, bytes, int]:
         """Bytes of a character that is no piece, or the unknown piece in a vocabulary without bytes."""
@@ -168,8 +220,9 @@ class Segmenter:
                 insort(opened, (cost, start, count, piece[0] + done, (piece, after)))
         return found
 
-    def score_short(self, words: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """Best way, its score and the second choice's score of many words of one length whose characters are all pieces."""
+    def score_short(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For many words of one length whose characters are all pieces: ids of the best ways, one after another, their numbers
+        of pieces, their scores and the second choice's scores."""
         many, size = len(words), len(words[0])
         codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64).reshape(many, size).T
         pieces, gains = self.tree.pieces_before(codes, self.scores)
@@ -190,31 +243,38 @@ class Segmenter:
             place = place - length
         path = np.column_stack(path[::-1])
         used = path >= 0
-        ids, ends = path[used].astype("<u4").tobytes(), (4 * used.sum(axis=1).cumsum()).tolist()
-        return [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)], best[size], second[size]
-
-    def remember(self, words: dict[str, None]) -> None:
-        """Score the words that aren't known yet; all others are forgotten once there are too many."""
-        new = [word for word in words if word not in self.numbers]
-        if len(self.numbers) + len(new) > REMEMBERED:
-            self.numbers, self.best_ids, self.best, self.cost, new = {}, [], np.zeros(0), np.zeros(0), list(words)
-        best, second = [self.best], []
-        add = lambda part: self.numbers.update(zip(part, range(len(self.numbers), len(self.numbers) + len(part)), strict=True))
-        for size, alike in groupby(sorted(filter(self.short.fullmatch, new), key=len), len):
+        return path[used].astype("<u4"), used.sum(axis=1), best[size], second[size]
+
+    def split(self, text: str) -> np.ndarray:
+        """The words of a normalised text by number; most are known by what lies between two space marks."""
+        if text.startswith(SPACE) and SPACE * 2 not in text:
+            found = chain.from_iterable(map(self.after_mark.__getitem__, text[1:].split(SPACE)))
+        else:
+            found = (self.numbers.setdefault(word, len(self.numbers)) for word in self.words.findall(text))
+        return np.fromiter(found, dtype=np.int64)
+
+    def remember(self, words: Iterable[str] = ()) -> None:
+        """Score these words and all others that have a number but no score yet."""
+        for word in words:
+            self.numbers.setdefault(word, len(self.numbers))
+        known = len(self.best)
+        new = list(islice(self.numbers, known, None))
+        if not new:
+            return
+        scored = []
+        short = [word for word in new if self.short.fullmatch(word)]
+        for size, alike in groupby(sorted(short, key=len), len):
             for part in batched(alike, max(1, SEARCHED // size)):
-                ids, first, other = self.score_short(part)
-                add(part)
-                self.best_ids += ids
-                best.append(first)
-                second.append(first - other)
-        for word in new:
-            if word not in self.numbers:
-                ways = self.search(word)
-                add([word])
-                self.best_ids.append(ways[0].ids)
-                best.append([ways[0].score])
-                second.append([ways[0].score - ways[1].score if len(ways) > 1 else np.inf])
-        self.best, self.cost = np.concatenate(best), np.concatenate([self.cost, *second])
+                ids, pieces, first, other = self.score_short(part)
+                scored.append((list(map(self.numbers.__getitem__, part)), ids, pieces, first, first - other))
+        for word in set(new).difference(short) if len(short) < len(new) else ():
+            ways = self.search(word)
+            cost = ways[0].score - ways[1].score if len(ways) > 1 else np.inf
+            scored.append(([self.numbers[word]], np.frombuffer(ways[0].ids, "<u4"), [ways[0].pieces], [ways[0].score], [cost]))
+        numbers, ids, pieces, best, cost = map(np.concatenate, zip(*scored, strict=True))
+        self.best_ids.add(ids, pieces, numbers)
+        order = np.argsort(numbers)
+        self.best, self.cost = np.append(self.best, best[order]), np.append(self.cost, cost[order])
 
     def segment_all(self, texts: list[str]) -> Iterator[list[Way]]:
         """The ``n`` best ways for each whole text, best first; fewer if there are no more.
@@ -225,28 +285,31 @@ class Segmenter:
         if self.crosses_words:
             yield from map(self.search, normal)
             return
-        split = list(map(self.words.findall, normal))
-        self.remember(dict.fromkeys(chain.from_iterable(split)))
-        for words in split:
-            own = list(map(self.numbers.__getitem__, words))
-            parts = list(map(self.best_ids.__getitem__, own))
-            own = np.array(own, dtype=np.int64)
+        if max(len(self.numbers), len(self.after_mark)) > REMEMBERED:
+            self.forget()
+        split = list(map(self.split, normal))
+        self.remember()
+        words = list(self.numbers)
+        for own in split:
+            ids, ends = self.best_ids.joined(own)
+            ends = [0, *ends.tolist()]
             changes: list[tuple[float, tuple]] = [(0.0, ())]
-            for k in sorted(np.argsort(self.cost[own], kind="stable")[: self.n - 1].tolist()):
-                ways = self.choices[words[k]]
-                parts[k] = ways[0].ids
+            changed = sorted(np.argsort(self.cost[own], kind="stable")[: self.n - 1].tolist())
+            usual = {}
+            for k in changed:
+                ways = self.choices[words[own[k]]]
+                usual[k] = ways[0].ids
                 more = [
                     (lost + ways[0].score - way.score, (*made, (k, way.ids)) if m else made)
                     for lost, made in changes
                     for m, way in enumerate(ways)
                 ]
                 changes = sorted(more)[: self.n]
+            start, *shared = (ids[ends[a + 1] : ends[b]] for a, b in pairwise([-1, *changed, len(own)]))
             total, found = float(self.best[own].sum()), []
             for lost, made in changes:
-                changed = list(parts)
-                for k, ids in made:
-                    changed[k] = ids
-                whole = b"".join(changed)
+                chosen = usual | dict(made)
+                whole = start + b"".join(chosen[k] + after for k, after in zip(changed, shared, strict=True))
                 found.append(Way(total - lost, whole, len(whole) // 4))
             yield found
 
@@ -256,8 +319,7 @@ class Segmenter:
 
     def decode(self, ids: bytes) -> str:
         """The text of token ids: byte pieces make up characters, space marks are spaces, the first is dropped."""
-        numbers = np.frombuffer(ids, "<u4").tolist()
-        return b"".join(map(self.spelled.__getitem__, numbers)).decode("utf-8", "replace").removeprefix(" ")
+        return self.spelled.joined(np.frombuffer(ids, "<u4"))[0].decode("utf-8", "replace").removeprefix(" ")
 
 
 def segmenter(model: bytes, n: int, scores: np.ndarray | None = None) -> Segmenter:

@@ -4,6 +4,7 @@ import os
 import random
 import re
 import textwrap
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -325,6 +326,20 @@ def test_words_scored_together_equal_words_searched_alone(model, prose):
     assert {segmenter.decode(way.ids) for way in segmenter.segment(text)} == {text}
 
 
+def test_known_words_are_not_looked_at_again(model):
+    segmenter = segmentation.Segmenter(model, 3)
+    pattern, looked_at = segmenter.words, []
+    segmenter.words = SimpleNamespace(findall=lambda text: looked_at.append(text) or pattern.findall(text))
+    segmenter.forget()
+    texts = [" ".join(["the cat\nsat"] * 1000), "the  cat ", " the\n\ncat", "\n", ""]
+    for text, ways in zip(texts, segmenter.segment_all(texts), strict=True):
+        assert {segmenter.decode(way.ids) for way in ways} == {text}
+        words = list(segmenter.numbers)
+        normal = segmenter.processor.normalize(text)
+        assert [words[k] for k in segmenter.split(normal)] == pattern.findall(normal)
+    assert sum(map(len, looked_at)) < 100
+
+
 def test_rank_scores_prefer_the_encoding_of_the_library(model):
     segmenter = segmentation.Segmenter(model, 1, segmentation.rank_scores(model))
     assert np.exp(segmenter.scores).sum() == pytest.approx(1)
